@@ -72,14 +72,21 @@ def percent(part, total, digits: int = 2) -> Column:
     return F.round(safe_ratio(part, total) * 100.0, digits)
 
 
-def delay_days(start: str, end: str) -> Column:
-    """Days from column ``start`` to column ``end``, fractional.
+def delay_days(start, end) -> Column:
+    """Days from ``start`` to ``end`` (zone-free wall-clock timestamps), fractional.
 
-    Both are zone-free wall-clock timestamps, so the difference is exact
-    microseconds with no daylight-saving adjustment.
+    Subtracting two ``timestamp_ntz`` values gives an exact day-time
+    interval with no daylight-saving adjustment; its fields are summed into
+    seconds.
     """
-    micros = F.expr(f"timestampdiff(MICROSECOND, `{start}`, `{end}`)")
-    return micros.cast("double") / 86_400_000_000.0
+    interval = _col(end) - _col(start)
+    seconds = (
+        F.extract(F.lit("DAY"), interval).cast("double") * 86400.0
+        + F.extract(F.lit("HOUR"), interval).cast("double") * 3600.0
+        + F.extract(F.lit("MINUTE"), interval).cast("double") * 60.0
+        + F.extract(F.lit("SECOND"), interval).cast("double")
+    )
+    return seconds / 86400.0
 
 
 def keyed_fraction_below(key, purpose: str, seed: int, fraction: float) -> Column:

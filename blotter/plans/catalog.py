@@ -1,6 +1,6 @@
 """Index of the jobs that have a SQL statement of their result beside them."""
 
-from blotter.plans import analytics
+from blotter.plans import analytics, ingest, quality
 
 ORACLE_JOBS = {
     "category_distribution": analytics.category_distribution,
@@ -26,4 +26,22 @@ ORACLE_JOBS = {
     "top_blocks": analytics.top_blocks,
     "geo_grid_hotspots": analytics.geo_grid_hotspots,
     "location_text_normalized_counts": analytics.location_text_normalized_counts,
+    "latest_incident_versions": ingest.latest_incident_versions,
+    "distinct_incidents": ingest.distinct_incidents,
+    "prepare_incidents": ingest.prepare_incidents,
+    "clean_incidents": ingest.clean_incidents,
+    "incomplete_incidents": ingest.incomplete_incidents,
+    "schema_report": ingest.schema_report,
+    "missing_value_profile": ingest.missing_value_profile,
+    "csv_round_trip": ingest.csv_round_trip,
+    "unparsed_dates": ingest.unparsed_dates,
+    "year_mismatch": quality.year_mismatch,
+    "late_updates": quality.late_updates,
+    "reporting_delay_by_year": quality.reporting_delay_by_year,
+    "arrest_flag_revisions": quality.arrest_flag_revisions,
+    "district_beat_mismatch": quality.district_beat_mismatch,
+    "iucr_mismatch": quality.iucr_mismatch,
+    "unknown_iucr_codes": quality.unknown_iucr_codes,
+    "arrest_rate_by_index_code": quality.arrest_rate_by_index_code,
+    "incidents_by_community_area": quality.incidents_by_community_area,
 }
