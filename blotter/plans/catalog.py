@@ -1,6 +1,6 @@
 """Index of the jobs that have a SQL statement of their result beside them."""
 
-from blotter.plans import analytics, ingest, quality
+from blotter.plans import analytics, evaluation, ingest, prediction, quality
 
 ORACLE_JOBS = {
     "category_distribution": analytics.category_distribution,
@@ -44,4 +44,16 @@ ORACLE_JOBS = {
     "unknown_iucr_codes": quality.unknown_iucr_codes,
     "arrest_rate_by_index_code": quality.arrest_rate_by_index_code,
     "incidents_by_community_area": quality.incidents_by_community_area,
+    "confusion_matrix_by_model": evaluation.confusion_matrix_by_model,
+    "classification_metrics_by_model": evaluation.classification_metrics_by_model,
+    "roc_auc_by_model": evaluation.roc_auc_by_model,
+    "roc_curve_points": evaluation.roc_curve_points,
+    "model_leaderboard": evaluation.model_leaderboard,
+    "best_model_by_auc": evaluation.best_model_by_auc,
+    "incident_sample": prediction.incident_sample,
+    "train_test_split": prediction.train_test_split,
+    "label_balance_by_split": prediction.label_balance_by_split,
+    "category_index": prediction.category_index,
+    "feature_vectors": prediction.feature_vectors,
+    "model_stage_counts": prediction.model_stage_counts,
 }
