@@ -1,6 +1,6 @@
 """Index of the jobs that have a SQL statement of their result beside them."""
 
-from blotter.plans import analytics, evaluation, ingest, prediction, quality
+from blotter.plans import analytics, evaluation, ingest, prediction, quality, streams
 
 ORACLE_JOBS = {
     "category_distribution": analytics.category_distribution,
@@ -56,4 +56,7 @@ ORACLE_JOBS = {
     "category_index": prediction.category_index,
     "feature_vectors": prediction.feature_vectors,
     "model_stage_counts": prediction.model_stage_counts,
+    "stream_latest_versions": streams.stream_latest_versions,
+    "stream_category_counts": streams.stream_category_counts,
+    "stream_arrest_rate_by_district": streams.stream_arrest_rate_by_district,
 }
