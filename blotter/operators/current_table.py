@@ -22,11 +22,11 @@ from blotter.operators.versions import latest_versions
 BUCKET = "bucket"
 
 
-def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+def bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
     except AnalysisException:
@@ -47,9 +47,9 @@ def upsert_versions(
     ``buckets`` is fixed when the table is created and should keep each
     bucket near a few hundred megabytes at the expected table size.
     """
-    changes = _bucketed(latest_versions(updates, key=key, order=order), key, buckets)
-    if not _table_exists(spark, path):
-        _write(changes, path, mode="errorifexists")
+    changes = bucketed(latest_versions(updates, key=key, order=order), key, buckets)
+    if not table_exists(spark, path):
+        write_buckets(changes, path, mode="errorifexists")
         return
     touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
     if not touched:
@@ -61,10 +61,10 @@ def upsert_versions(
     # The rewrite replaces files the merge reads, so the merged rows are first
     # written to the reliable checkpoint folder, cutting that lineage.
     merged = merged.checkpoint(eager=True)
-    _write(merged, path, mode="overwrite")
+    write_buckets(merged, path, mode="overwrite")
 
 
-def _write(df: DataFrame, path: str, mode: str) -> None:
+def write_buckets(df: DataFrame, path: str, mode: str) -> None:
     # Rebalancing by bucket gives each bucket few files, while adaptive
     # execution still splits a large bucket over several tasks.
     (

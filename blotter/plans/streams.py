@@ -15,7 +15,12 @@ from blotter.plans.prediction import run_comparison_job
 from blotter.session import scratch_path
 from blotter.sources.schemas import INCIDENT_COLUMNS
 from blotter.sources.tables import table_path
-from blotter.streaming.revisions import live_category_counts, live_district_rates, start_change_stream
+from blotter.streaming.revisions import (
+    live_category_counts,
+    live_district_rates,
+    read_changes,
+    start_change_stream,
+)
 from blotter.streaming.scoring import latest_scores, start_scoring_stream
 from blotter.streaming.sources import incident_stream, run_to_end
 from blotter.streaming.upsert import start_current_table_stream
@@ -38,8 +43,8 @@ def stream_latest_versions(spark: SparkSession, root: str) -> DataFrame:
 def _changes(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream_changes")
     stream = _arrivals(spark, root)
-    run_to_end(start_change_stream(stream, f"{base}/changes", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/changes")
+    run_to_end(start_change_stream(stream, f"{base}/state", f"{base}/checkpoint"))
+    return read_changes(spark, f"{base}/state")
 
 
 def stream_category_counts(spark: SparkSession, root: str) -> DataFrame:

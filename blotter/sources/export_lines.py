@@ -51,7 +51,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _field_value(tokens: Column, i: int) -> Column:
-    raw = F.element_at(tokens, i + 1)
+    raw = F.try_element_at(tokens, F.lit(i + 1))
     body = F.when(
         raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2),
         raw.substr(F.lit(2), F.length(raw) - 2),
@@ -96,24 +96,39 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
     staged = lines.withColumn("_text", text).withColumn(
         "_tokens", F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(_FIELD), 1)
     )
-    covered = F.aggregate(
-        "_tokens", F.lit(0), lambda acc, t: acc + F.length(t) + 1
-    ) == F.length("_text") + 1
+    # The matches are contiguous from the line start, so the tokens rejoined
+    # by commas give back the whole line exactly when they cover all of it.
+    covered = F.array_join("_tokens", ",") == F.col("_text")
     count_ok = covered & (F.size("_tokens") == len(INCIDENT_COLUMNS))
+    fields = staged.select(
+        "file_name",
+        "line_no",
+        "line",
+        "_text",
+        count_ok.alias("_count_ok"),
+        *[_field_value(F.col("_tokens"), i).alias(f"_f{i}") for i in range(len(INCIDENT_COLUMNS))],
+    )
     values, checks = [], []
     for i, name in enumerate(INCIDENT_COLUMNS):
-        value, ok = _typed(name, _field_value(F.col("_tokens"), i))
-        values.append(F.when(count_ok, value).alias(name))
+        value, ok = _typed(name, F.col(f"_f{i}"))
+        values.append(F.when(F.col("_count_ok"), value).alias(name))
         checks.append(ok)
     all_ok = F.lit(True)
     for ok in checks:
         all_ok = all_ok & ok
     skipped = (F.col("_text") == "") | (F.col("_text") == HEADER_LINE)
     status = (
-        F.when(skipped, "skipped").when(~count_ok, "bad").when(all_ok, "good").otherwise("bad")
+        F.when(skipped, "skipped")
+        .when(~F.col("_count_ok"), "bad")
+        .when(all_ok, "good")
+        .otherwise("bad")
+    )
+    reason = (
+        F.when(skipped, None)
+        .when(~F.col("_count_ok"), "field_count")
+        .when(~all_ok, "bad_value")
     )
-    reason = F.when(skipped, None).when(~count_ok, "field_count").when(~all_ok, "bad_value")
-    return staged.select(
+    return fields.select(
         "file_name", "line_no", "line", status.alias("status"), reason.alias("reason"), *values
     )
 

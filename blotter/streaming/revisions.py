@@ -1,92 +1,118 @@
 """Live counts that follow revisions of incidents.
 
-A stateful operator keyed by incident id keeps the latest version seen so
-far (its update time and the fields being counted).  When a newer version
-arrives it emits two change rows: -1 for the stored version and +1 for the
-new one; older or equal versions emit nothing.  Summing the change rows per
-category or district gives live counts in which every incident counts once,
-in its latest version.  The state lives in Spark's checkpointed state store,
-and the change rows go to the file sink, which commits each micro-batch
-exactly once, so a restart neither loses nor double counts a change.
+Each micro-batch is merged into a narrow revision table, bucketed by
+incident id, that holds for every incident its latest version seen so far,
+the counted fields of that version and of the version it replaced, and the
+micro-batch that last changed it.  Only the buckets a batch touches are read
+and rewritten.  From the rows changed by batch N come its change rows: -1
+for the replaced version and +1 for the new one; older or equal versions
+change nothing.  Summing the change rows per category or district gives
+live counts in which every incident counts once, in its latest version.
+
+A micro-batch replayed after a failure finds its own changes already in the
+table (same version, same batch number), keeps them, and rewrites the same
+change rows to its own folder, so nothing is lost or counted twice.  All the
+work is DataFrame joins and aggregates; no Python runs per row or per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from blotter.functions import safe_ratio
+from blotter.operators.current_table import BUCKET, bucketed, table_exists, write_buckets
+from blotter.operators.versions import latest_versions
 
-CHANGE_SCHEMA = (
-    "incident_id long, sign int, primary_type string, district int, arrest boolean"
-)
-_STATE_SCHEMA = "version string, primary_type string, district int, arrest boolean"
-_TRACKED = ["primary_type", "district", "arrest"]
-
-
-def _advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat([b for b in batches if len(b)], ignore_index=True)
-    newest = rows.loc[rows["version"].idxmax()]
-    changes = []
-    if state.exists:
-        version, primary_type, district, arrest = state.get
-        if newest["version"] <= version:
-            return
-        changes.append((key[0], -1, primary_type, district, arrest))
-    changes.append(
-        (key[0], 1, newest["primary_type"], newest["district"], newest["arrest"])
-    )
-    state.update(
-        (newest["version"], newest["primary_type"], _int_or_none(newest["district"]),
-         _bool_or_none(newest["arrest"]))
-    )
-    out = pd.DataFrame(changes, columns=["incident_id", "sign", *_TRACKED])
-    out["district"] = out["district"].astype("Int64")
-    out["arrest"] = out["arrest"].astype("boolean")
-    yield out
-
+TRACKED = ["primary_type", "district", "arrest"]
+KEY = "incident_id"
+ORDER = "updated_on"
 
-def _int_or_none(value):
-    return None if pd.isna(value) else int(value)
 
-
-def _bool_or_none(value):
-    return None if pd.isna(value) else bool(value)
+def merge_revisions(
+    spark: SparkSession, batch: DataFrame, table: str, batch_id: int, buckets: int = 64
+) -> None:
+    """Merge one micro-batch into the revision table at ``table``."""
+    incoming = bucketed(
+        latest_versions(batch.select(KEY, ORDER, *TRACKED), key=KEY, order=ORDER), KEY, buckets
+    )
+    fresh = incoming.select(
+        KEY, ORDER, *TRACKED,
+        *[F.lit(None).cast(incoming.schema[c].dataType).alias(f"prev_{c}") for c in TRACKED],
+        F.lit(False).alias("replaced"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        BUCKET,
+    )
+    if not table_exists(spark, table):
+        write_buckets(fresh, table, mode="errorifexists")
+        return
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    stored = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
+    s, n = stored.alias("s"), fresh.alias("n")
+    joined = s.join(n, on=[KEY, BUCKET], how="full_outer")
+    newer = F.col(f"n.{ORDER}").isNotNull() & (
+        F.col(f"s.{ORDER}").isNull() | (F.col(f"n.{ORDER}") > F.col(f"s.{ORDER}"))
+    )
+    replaced = newer & F.col(f"s.{ORDER}").isNotNull()
+
+    def pick(column: str):
+        return F.when(newer, F.col(f"n.{column}")).otherwise(F.col(f"s.{column}")).alias(column)
+
+    merged = joined.select(
+        KEY,
+        pick(ORDER),
+        *[pick(c) for c in TRACKED],
+        *[
+            F.when(replaced, F.col(f"s.{c}"))
+            .when(newer, F.lit(None))
+            .otherwise(F.col(f"s.prev_{c}"))
+            .alias(f"prev_{c}")
+            for c in TRACKED
+        ],
+        F.when(newer, replaced).otherwise(F.col("s.replaced")).alias("replaced"),
+        pick("batch_id"),
+        BUCKET,
+    )
+    # The rewrite replaces files the merge reads: cut that lineage first.
+    write_buckets(merged.checkpoint(eager=True), table, mode="overwrite")
 
 
-def revision_changes(stream: DataFrame) -> DataFrame:
-    """Retract/insert change rows per incident as newer versions arrive."""
-    # Fixed-width text of the update time orders versions without a time zone.
-    versions = stream.select(
-        "incident_id",
-        F.date_format("updated_on", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("version"),
-        *_TRACKED,
-    )
-    return versions.groupBy("incident_id").applyInPandasWithState(
-        _advance, CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def batch_changes(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    """Change rows of one micro-batch: -1 for replaced versions, +1 for new ones."""
+    changed = spark.read.parquet(table).where(F.col("batch_id") == batch_id)
+    added = changed.select(KEY, F.lit(1).alias("sign"), *TRACKED)
+    removed = changed.where(F.col("replaced")).select(
+        KEY, F.lit(-1).alias("sign"), *[F.col(f"prev_{c}").alias(c) for c in TRACKED]
     )
+    return added.unionByName(removed)
 
 
 def start_change_stream(
     stream: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Write the change rows of ``stream`` to the Parquet folder ``output``."""
-    writer = (
-        revision_changes(stream)
-        .writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    """Track revisions of ``stream``; change rows go to ``output/changes``."""
+    table = f"{output}/revisions"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        merge_revisions(spark, batch, table, batch_id)
+        batch_changes(spark, table, batch_id).write.mode("overwrite").parquet(
+            f"{output}/changes/batch_id={batch_id}"
+        )
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def read_changes(spark: SparkSession, output: str) -> DataFrame:
+    """All change rows written so far."""
+    return spark.read.parquet(f"{output}/changes")
+
+
 def live_category_counts(changes: DataFrame) -> DataFrame:
     """Current incidents per category from the change rows."""
     counts = changes.groupBy("primary_type").agg(F.sum("sign").cast("bigint").alias("n"))
