@@ -105,8 +105,16 @@ def parse_export_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined export lines with the reason they failed."""
-    return bad_lines(classify_export_lines(read_export_lines(spark, root)))
+    """Quarantined export lines with the reason they failed, as the parse job writes them.
+
+    The classification is materialized once by the job; filtering the lazy
+    classification directly would push the 22 field checks into one oversized
+    filter method that the JVM leaves uncompiled.
+    """
+    _, quarantine = run_export_parse_job(
+        spark, read_export_lines(spark, root), scratch_path(spark, "export_parse")
+    )
+    return quarantine
 
 
 def unparsed_dates(spark: SparkSession, root: str) -> DataFrame:

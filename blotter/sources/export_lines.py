@@ -116,20 +116,27 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
     all_ok = F.lit(True)
     for ok in checks:
         all_ok = all_ok & ok
+    # The combined check is one column, so the status, the reason and any
+    # filter on them share it instead of each repeating the 22 field checks.
+    typed = fields.select(
+        "file_name", "line_no", "line", "_text", "_count_ok",
+        F.coalesce(all_ok, F.lit(False)).alias("_all_ok"), *values,
+    )
     skipped = (F.col("_text") == "") | (F.col("_text") == HEADER_LINE)
     status = (
         F.when(skipped, "skipped")
         .when(~F.col("_count_ok"), "bad")
-        .when(all_ok, "good")
+        .when(F.col("_all_ok"), "good")
         .otherwise("bad")
     )
     reason = (
         F.when(skipped, None)
         .when(~F.col("_count_ok"), "field_count")
-        .when(~all_ok, "bad_value")
+        .when(~F.col("_all_ok"), "bad_value")
     )
-    return fields.select(
-        "file_name", "line_no", "line", status.alias("status"), reason.alias("reason"), *values
+    return typed.select(
+        "file_name", "line_no", "line", status.alias("status"), reason.alias("reason"),
+        *INCIDENT_COLUMNS,
     )
 
 
