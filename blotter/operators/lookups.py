@@ -1,4 +1,4 @@
-"""Joins of facts to small reference tables (offense codes, police beats)."""
+"""Joins of facts to small lookup tables (offense codes, police beats)."""
 
 from __future__ import annotations
 
