@@ -3,7 +3,7 @@
 The tokenizer's own normaliser applies the longest-prefix rules of its
 compiled character map and records where each normalised character came from.
 Pieces tile the normalised text, so that record projects every piece onto the
-bytes of the original text.
+bytes of the original text.  A model without such a map needs no record.
 """
 
 from __future__ import annotations
@@ -54,6 +54,23 @@ def _piece_widths(model: bytes) -> np.ndarray:
     return widths
 
 
+@cache
+def _source_widths(model: bytes) -> np.ndarray | None:
+    """Source bytes that each piece covers, if the model changes only spaces.
+
+    Without a character map and with all spaces kept, a piece always stands for
+    the same bytes.  Other models need the record of their normaliser: None.
+    """
+    from sentencepiece import sentencepiece_model_pb2
+
+    rules = sentencepiece_model_pb2.ModelProto.FromString(model).normalizer_spec
+    if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix:
+        return None
+    pieces, mark = _processor(model), "\u2581"
+    marks = [pieces.id_to_piece(i).count(mark) for i in range(pieces.get_piece_size())]
+    return _piece_widths(model) - (len(mark.encode()) - 1) * np.array(marks)
+
+
 def _char_starts(text: str) -> np.ndarray:
     """Byte offset of every character of ``text``, and of its end."""
     data = np.frombuffer(text.encode(), np.uint8)
@@ -79,6 +96,18 @@ def _spans(model: bytes, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.nda
     return begin, end
 
 
+def _all_spans(model: bytes, texts: list[str], ids: list[np.ndarray], joined: np.ndarray) -> list[np.ndarray]:
+    """Starts and ends of the pieces of all texts, end to end."""
+    widths = _source_widths(model)
+    if widths is None or (_piece_widths(model)[joined] < 0).any():
+        spans = [_spans(model, t, i) for t, i in zip(texts, ids) if len(i)]
+        return [np.concatenate([np.zeros(0, int), *(s[k] for s in spans)]) for k in (0, 1)]
+    edges = np.append(0, np.cumsum(widths[joined]))
+    sizes = np.array([len(i) for i in ids])
+    before = np.repeat(edges[np.cumsum(sizes) - sizes] + 1, sizes)
+    return [np.maximum(edges[:-1] - before, 0), edges[1:] - before]
+
+
 def encode_texts(df: DataFrame, model_path: str, text: str = "text", output: str = "pieces") -> DataFrame:
     """``df`` with ``output``: struct of piece ids and their source byte spans.
 
@@ -92,10 +121,9 @@ def encode_texts(df: DataFrame, model_path: str, text: str = "text", output: str
     def compute(texts: pa.Array) -> list[pa.Array]:
         values = ["" if t is None else t for t in texts.to_pylist()]
         all_ids = _processor(model).encode(values, return_type="numpy", num_threads=1)
-        spans = [_spans(model, t, i) if len(i) else (np.zeros(0, int),) * 2 for t, i in zip(values, all_ids)]
+        joined = np.concatenate([np.zeros(0, np.int32), *all_ids])
+        columns = [joined, *_all_spans(model, values, all_ids, joined)]
         bounds = pa.array(np.append(0, np.cumsum([len(i) for i in all_ids])), pa.int32())
-        ids = np.concatenate([np.zeros(0, np.int32), *all_ids])
-        columns = [ids, *(np.concatenate([np.zeros(0, int), *(s[k] for s in spans)]) for k in (0, 1))]
         lists = [pa.ListArray.from_arrays(bounds, pa.array(c, pa.int32())) for c in columns]
         return [pa.StructArray.from_arrays(lists, names=SPANS.names)]
 
