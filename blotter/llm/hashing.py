@@ -46,6 +46,17 @@ def byte_codes(fold_case: bool) -> np.ndarray:
     return mixed(values + np.uint64(0x5851F42D4C957F2D))
 
 
+def run_sums(data: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums ``s`` and scales ``d`` of ``data``.
+
+    ``(s[e] - s[b]) * d[b]`` is the unmixed hash of ``data[b:e]``.
+    """
+    up, down = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(codes[data] * up[: len(data)], out=sums[1:])
+    return sums, down[: len(data) + 1]
+
+
 def run_hashes(
     data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray
 ) -> np.ndarray:
@@ -56,9 +67,7 @@ def run_hashes(
         low = start[first]
         last = max(first + 1, int(np.searchsorted(end, low + SLICE, side="right")))
         high = end[last - 1]
-        up, down = _powers(int(high - low) + 1)
-        sums = np.zeros(int(high - low) + 1, np.uint64)
-        np.cumsum(codes[data[low:high]] * up[: high - low], out=sums[1:])
+        sums, down = run_sums(data[low:high], codes)
         s, e = start[first:last] - low, end[first:last] - low
         out[first:last] = (sums[e] - sums[s]) * down[s]
         first = last

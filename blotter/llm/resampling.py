@@ -130,6 +130,19 @@ def kth_largest(df: DataFrame, column: str, k: int, steps: int = 1000) -> float
     return low
 
 
+def _noisy(df: DataFrame, model: RatioModel) -> DataFrame:
+    weighed = add_log_weight(df, model, output="log_weight")
+    return weighed.withColumn("_noisy", F.col("log_weight") + gumbel_noise(F.col("doc_id")))
+
+
+def _weigh(docs: DataFrame, model: RatioModel) -> tuple[DataFrame, float | None]:
+    """Weights with noise of all documents, and the least that the sample keeps."""
+    scored = written(_noisy(docs.select("doc_id", "text"), model).drop("text"), "resampling")
+    likely = F.least(F.lit(1.0), F.exp(F.least(F.col("log_weight"), F.lit(1.0))) * model.target_share)
+    size = round(scored.agg(F.sum(likely)).first()[0] or 0)
+    return scored, kth_largest(scored, "_noisy", size)
+
+
 def resample(docs: DataFrame, model: RatioModel) -> DataFrame:
     """Weight of each document, and whether the sample keeps it.
 
@@ -138,9 +151,15 @@ def resample(docs: DataFrame, model: RatioModel) -> DataFrame:
     of the largest sums of weight and Gumbel noise.  Returns ``doc_id``,
     ``log_weight`` and ``kept``.
     """
-    scored = add_log_weight(docs.select("doc_id", "text"), model).select("doc_id", "log_weight")
-    scored = written(scored.withColumn("noisy", F.col("log_weight") + gumbel_noise(F.col("doc_id"))), "resampling")
-    likely = F.least(F.lit(1.0), F.exp(F.least(F.col("log_weight"), F.lit(1.0))) * model.target_share)
-    size = round(scored.agg(F.sum(likely)).first()[0] or 0)
-    least = kth_largest(scored, "noisy", size)
-    return scored.select("doc_id", "log_weight", (F.col("noisy") >= F.lit(least).cast("double")).alias("kept")).fillna(False)
+    scored, least = _weigh(docs, model)
+    kept = F.coalesce(F.col("_noisy") >= F.lit(least).cast("double"), F.lit(False))
+    return scored.select("doc_id", "log_weight", kept.alias("kept"))
+
+
+def keep_sample(docs: DataFrame, model: RatioModel) -> DataFrame:
+    """The rows of ``docs`` that ``resample`` keeps, with their own columns.
+
+    Texts are weighed once more instead of moving between machines for a join.
+    """
+    _, least = _weigh(docs, model)
+    return _noisy(docs, model).where(F.col("_noisy") >= F.lit(least).cast("double")).select(docs.columns)
