@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from blotter.llm.arrow import by_size, text_buffer
 from blotter.llm.components import connected_components
-from blotter.llm.hashing import mixed, shingle_sets, space_kinds, word_hashes
+from blotter.llm.hashing import MULTIPLIER, mixed, shingle_sets, space_kinds, word_hashes
 from blotter.llm.storage import written
 
 COMMON_SHINGLES = 1 << 18
 COMMON_TIMES = 3
-SIGNATURES = 4
+ORDERS = mixed(np.arange(1, 11)) | np.uint64(1)
 GROUP_SHINGLES = 1_000_000
 
 
@@ -32,6 +32,15 @@ def _sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return shingle_sets(*word_hashes(*text_buffer(texts), space_kinds()), size)
 
 
+def _signatures(own: np.ndarray) -> np.ndarray:
+    """Hashes of pairs of smallest shingles, each pair under two orders of its own.
+
+    Nearly equal sets agree in most pairs; sharing a few shingles is not enough.
+    """
+    least = np.array([(own * factor).min() for factor in ORDERS])
+    return mixed(least[::2] * np.uint64(MULTIPLIER) + least[1::2]).view(np.int64)
+
+
 def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Frequent shingles in order, with counts, ``COMMON_SHINGLES`` at most.
 
@@ -75,7 +84,7 @@ def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         frequency = np.where(common[at] == own, times[at], 0)
                     needed = len(own) + (-len(own) * percent // 100) + 1 if len(own) else 0
                     first.append(own[np.lexsort((own, frequency))[:needed]].view(np.int64))
-                    signatures.append([mixed(own + np.uint64(k)).min().view(np.int64) for k in range(SIGNATURES)] if len(own) else [])
+                    signatures.append(_signatures(own) if len(own) else [])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                      pa.array(first, pa.list_(pa.int64())), pa.array(signatures, pa.list_(pa.int64()))],
@@ -86,7 +95,7 @@ def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def assign_groups(sets: DataFrame) -> DataFrame:
-    """``doc_id``, ``n``, ``rarest`` and ``home``: the group of each set.
+    """``doc_id``, ``n`` and ``home``: the group of each set.
 
     Of its signatures, a set takes the one that most sets have.  Groups of more
     than ``GROUP_SHINGLES`` shingles are dealt out over several.
@@ -99,12 +108,12 @@ def assign_groups(sets: DataFrame) -> DataFrame:
     homes = chosen.join(parts, "signature").select(
         "doc_id", F.xxhash64("signature", F.pmod(F.xxhash64("doc_id"), "parts")).alias("shared"))
     return sets.join(homes, "doc_id", "left").select(
-        "doc_id", "n", "rarest", F.coalesce("shared", F.xxhash64("doc_id", F.lit("alone"))).alias("home"))
+        "doc_id", "n", F.coalesce("shared", F.xxhash64("doc_id", F.lit("alone"))).alias("home"))
 
 
-def qualifying_groups(grouped: DataFrame, percent: int) -> DataFrame:
+def qualifying_groups(described: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
     """``doc_id``, ``n`` and ``home`` of the other groups that may hold a link."""
-    rare = grouped.select(F.explode("rarest").alias("shingle"), "doc_id", "n", "home").repartition("shingle")
+    rare = described.select("doc_id", "rarest").join(grouped, "doc_id").select(F.explode("rarest").alias("shingle"), "doc_id", "n", "home").repartition("shingle")
     union = rare.groupBy("shingle", F.col("home").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
     pairs = rare.join(union, "shingle").where(
         (F.col("home") != F.col("other")) & (F.col("most") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("least") * percent))
@@ -191,9 +200,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     described = written(describe_sets(docs, size, percent), "shingle-sets")
     filled = described.where("n > 0")
     copies = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    firsts = filled.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    firsts = filled.select("doc_id", "n", "signatures").join(
+        copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     grouped = written(assign_groups(firsts), "shingle-groups")
-    visitors = written(qualifying_groups(grouped, percent), "shingle-visitors")
+    visitors = written(qualifying_groups(described, grouped, percent), "shingle-visitors")
     components = connected_components(open_groups(docs, grouped, visitors, size, percent))
     located = described.select("doc_id", "n", "digest").join(copies, "digest", "left")
     return located.join(components, F.col("first_id") == F.col("node"), "left").select(
