@@ -112,12 +112,23 @@ def assign_groups(sets: DataFrame) -> DataFrame:
 
 
 def qualifying_groups(described: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
-    """``doc_id``, ``n`` and ``home`` of the other groups that may hold a link."""
-    rare = described.select("doc_id", "rarest").join(grouped, "doc_id").select(F.explode("rarest").alias("shingle"), "doc_id", "n", "home").repartition("shingle")
+    """``doc_id``, ``n`` and ``home`` of the other groups that may hold a link.
+
+    Linked sets of ``a`` and ``b >= a`` shingles share ``p (a + b) / (100 + p)``
+    at least.  Past its rarest shingles, a set of ``b`` has fewer than
+    ``p b / 100`` left, so ``p (100 a - p b) / (100 (100 + p))`` of the rarest
+    must be shared.  The smallest and largest member that has any of them give
+    the bound for a group.
+    """
+    rare = described.select("doc_id", "rarest").join(grouped, "doc_id").select(
+        F.explode("rarest").alias("shingle"), "doc_id", F.col("n").cast("int").alias("n"), "home").repartition("shingle")
     union = rare.groupBy("shingle", F.col("home").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    size, least, most = (F.col(c).cast("long") for c in ("n", "least", "most"))
     pairs = rare.join(union, "shingle").where(
-        (F.col("home") != F.col("other")) & (F.col("most") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("least") * percent))
-    return pairs.select("doc_id", "n", F.col("other").alias("home")).distinct()
+        (F.col("home") != F.col("other")) & (most * 100 >= size * percent) & (size * 100 >= least * percent))
+    met = pairs.groupBy("doc_id", "n", "other").agg(F.count("*").alias("met"), F.min("least").alias("least"), F.max("most").alias("most"))
+    needed = F.least(size * 100 - most * percent, least * 100 - size * percent) * percent
+    return met.where(F.col("met") * (100 * (100 + percent)) >= needed).select("doc_id", "n", F.col("other").alias("home"))
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
