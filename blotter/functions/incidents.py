@@ -17,7 +17,7 @@ OCCURRENCE_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 # year and an upper-case AM or PM, with nothing before or after.
 _OCCURRENCE_SHAPE = (
     r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/[0-9]{4} "
-    r"(0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+    r"(0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 )
 
 
@@ -69,7 +69,7 @@ def safe_ratio(part, total) -> Column:
 
 def percent(part, total, digits: int = 2) -> Column:
     """Percentage rounded half-up to ``digits`` places, NULL for a zero total."""
-    return F.round(safe_ratio(part, total) * 100.0, digits)
+    return F.round(safe_ratio(_col(part) * 100.0, total), digits)
 
 
 def delay_days(start, end) -> Column:

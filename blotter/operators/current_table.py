@@ -1,12 +1,10 @@
 """A current-incidents table kept up to date by upserts.
 
-The table is Parquet, partitioned by a hash bucket of the key.  An upsert
-merges a batch of versions into the table: only the buckets the batch
-touches are read, merged with the batch (the newer version wins) and
-rewritten with dynamic partition overwrite; all other buckets stay as they
-are.  Merging keeps the greater ``order`` value, so applying the same batch
-twice, or a batch of only older versions, leaves the table unchanged.  That
-makes upserts safe to retry after a lost executor or a restarted stream.
+An upsert adds the versions of a batch as new files and touches no others, so
+its cost does not depend on the size of the table.  Reading keeps the newest
+version of each key.  Applying a batch twice, or one of older versions only,
+therefore changes nothing, and a write that was cut off leaves no visible rows.
+``compact`` writes the merged rows to a new table when old versions pile up.
 """
 
 from __future__ import annotations
@@ -14,24 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.operators.versions import latest_versions
-
-BUCKET = "bucket"
-
-
-def bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+from blotter.sources.schemas import INCIDENTS_SCHEMA
 
 
 def upsert_versions(
@@ -40,42 +24,24 @@ def upsert_versions(
     path: str,
     key: str = "incident_id",
     order: str = "updated_on",
-    buckets: int = 64,
 ) -> None:
-    """Merge ``updates`` into the table at ``path``; create it if missing.
+    """Add ``updates`` to the table at ``path``; create it if missing."""
+    latest_versions(updates, key=key, order=order).write.mode("append").parquet(path)
 
-    ``buckets`` is fixed when the table is created and should keep each
-    bucket near a few hundred megabytes at the expected table size.
-    """
-    changes = bucketed(latest_versions(updates, key=key, order=order), key, buckets)
-    if not table_exists(spark, path):
-        write_buckets(changes, path, mode="errorifexists")
-        return
-    touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    existing = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    merged = latest_versions(
-        existing.unionByName(changes), key=key, order=order
-    )
-    # The rewrite replaces files the merge reads, so the merged rows are first
-    # written to the reliable checkpoint folder, cutting that lineage.
-    merged = merged.checkpoint(eager=True)
-    write_buckets(merged, path, mode="overwrite")
 
-
-def write_buckets(df: DataFrame, path: str, mode: str) -> None:
-    # Rebalancing by bucket gives each bucket few files, while adaptive
-    # execution still splits a large bucket over several tasks.
-    (
-        df.hint("rebalance", BUCKET)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def read_current(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    key: str = "incident_id",
+    order: str = "updated_on",
+    schema: StructType = INCIDENTS_SCHEMA,
+) -> DataFrame:
+    """The newest version of every key, in the given column order."""
+    versions = spark.read.schema(schema).parquet(path)
+    return latest_versions(versions, key=key, order=order, columns=columns).select(*columns)
 
 
-def read_current(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The table's rows in the given column order, without the bucket column."""
-    return spark.read.parquet(path).select(*columns)
+def compact(spark: SparkSession, path: str, target: str) -> None:
+    """Write the newest versions of the table at ``path`` to a new table ``target``."""
+    read_current(spark, path, INCIDENTS_SCHEMA.names).write.parquet(target)

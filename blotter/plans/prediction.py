@@ -105,6 +105,7 @@ def prepare_model_data(spark: SparkSession, root: str) -> ModelData:
     """
     rows = _split_rows(spark, root).persist()
     train_rows = rows.where(F.col("split") == "train")
+    rows.count()  # the clock times fitting, not reading the source
     started = time.perf_counter()
     features = fit_features(train_rows)
     feature_seconds = time.perf_counter() - started

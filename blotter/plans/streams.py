@@ -28,8 +28,9 @@ from blotter.streaming.upsert import start_current_table_stream
 
 def _arrivals(spark: SparkSession, root: str) -> DataFrame:
     # A glob, so the stream accepts the table whether it is one file or a
-    # folder of files; new files landing in that folder join the stream.
-    return incident_stream(spark, table_path(root, "incidents") + "*")
+    # folder of files; new files landing in that folder join the stream.  The
+    # pattern matches this one name only, not copies that lie beside it.
+    return incident_stream(spark, table_path(root, "incidents").removesuffix("t") + "[t]")
 
 
 def stream_latest_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -23,8 +23,8 @@ HEADER_LINE = ",".join(EXPORT_HEADER)
 # One field after its leading comma: a quoted field (possessive, so long
 # fields need no backtracking stack) or a run of non-comma characters.
 _FIELD = r'\G,("(?:[^"]++|"")*+(?:"|$)|[^,]*+)'
-_INTEGER = r"^-?[0-9]+$"
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER = r"^-?[0-9]+\z"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _INT_COLUMNS = {"beat", "district", "ward", "community_area", "year"}
 _DOUBLE_COLUMNS = {"x_coordinate", "y_coordinate", "latitude", "longitude"}
@@ -92,7 +92,7 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
     fields, else 'bad_value'.  Skipped lines are empty or equal to the header
     once one trailing carriage return is removed.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     staged = lines.withColumn("_text", text).withColumn(
         "_tokens", F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(_FIELD), 1)
     )

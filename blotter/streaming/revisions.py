@@ -1,18 +1,9 @@
 """Live counts that follow revisions of incidents.
 
-Each micro-batch is merged into a narrow revision table, bucketed by
-incident id, that holds for every incident its latest version seen so far,
-the counted fields of that version and of the version it replaced, and the
-micro-batch that last changed it.  Only the buckets a batch touches are read
-and rewritten.  From the rows changed by batch N come its change rows: -1
-for the replaced version and +1 for the new one; older or equal versions
-change nothing.  Summing the change rows per category or district gives
-live counts in which every incident counts once, in its latest version.
-
-A micro-batch replayed after a failure finds its own changes already in the
-table (same version, same batch number), keeps them, and rewrites the same
-change rows to its own folder, so nothing is lost or counted twice.  All the
-work is DataFrame joins and aggregates; no Python runs per row or per key.
+Each micro-batch writes the counted fields of its versions to a folder of its
+own.  Live counts read the newest version of every incident, so an incident
+counts once, wherever its last revision put it.  A micro-batch replayed after a
+failure overwrites its own folder, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -20,88 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from blotter.functions import safe_ratio
-from blotter.operators.current_table import BUCKET, bucketed, table_exists, write_buckets
 from blotter.operators.versions import latest_versions
+from blotter.sources.schemas import INCIDENTS_SCHEMA
 
 TRACKED = ["primary_type", "district", "arrest"]
 KEY = "incident_id"
 ORDER = "updated_on"
 
 
-def merge_revisions(
-    spark: SparkSession, batch: DataFrame, table: str, batch_id: int, buckets: int = 64
-) -> None:
-    """Merge one micro-batch into the revision table at ``table``."""
-    incoming = bucketed(
-        latest_versions(batch.select(KEY, ORDER, *TRACKED), key=KEY, order=ORDER), KEY, buckets
-    )
-    fresh = incoming.select(
-        KEY, ORDER, *TRACKED,
-        *[F.lit(None).cast(incoming.schema[c].dataType).alias(f"prev_{c}") for c in TRACKED],
-        F.lit(False).alias("replaced"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        BUCKET,
-    )
-    if not table_exists(spark, table):
-        write_buckets(fresh, table, mode="errorifexists")
-        return
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    stored = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
-    s, n = stored.alias("s"), fresh.alias("n")
-    joined = s.join(n, on=[KEY, BUCKET], how="full_outer")
-    newer = F.col(f"n.{ORDER}").isNotNull() & (
-        F.col(f"s.{ORDER}").isNull() | (F.col(f"n.{ORDER}") > F.col(f"s.{ORDER}"))
-    )
-    replaced = newer & F.col(f"s.{ORDER}").isNotNull()
-
-    def pick(column: str):
-        return F.when(newer, F.col(f"n.{column}")).otherwise(F.col(f"s.{column}")).alias(column)
-
-    merged = joined.select(
-        KEY,
-        pick(ORDER),
-        *[pick(c) for c in TRACKED],
-        *[
-            F.when(replaced, F.col(f"s.{c}"))
-            .when(newer, F.lit(None))
-            .otherwise(F.col(f"s.prev_{c}"))
-            .alias(f"prev_{c}")
-            for c in TRACKED
-        ],
-        F.when(newer, replaced).otherwise(F.col("s.replaced")).alias("replaced"),
-        pick("batch_id"),
-        BUCKET,
-    )
-    # The rewrite replaces files the merge reads: cut that lineage first.
-    write_buckets(merged.checkpoint(eager=True), table, mode="overwrite")
-
-
-def batch_changes(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
-    """Change rows of one micro-batch: -1 for replaced versions, +1 for new ones."""
-    changed = spark.read.parquet(table).where(F.col("batch_id") == batch_id)
-    added = changed.select(KEY, F.lit(1).alias("sign"), *TRACKED)
-    removed = changed.where(F.col("replaced")).select(
-        KEY, F.lit(-1).alias("sign"), *[F.col(f"prev_{c}").alias(c) for c in TRACKED]
-    )
-    return added.unionByName(removed)
+def write_versions(batch: DataFrame, batch_id: int, output: str) -> None:
+    """Write the newest versions within one micro-batch to its own folder."""
+    versions = latest_versions(batch.select(KEY, ORDER, *TRACKED), key=KEY, order=ORDER)
+    versions.write.mode("overwrite").parquet(f"{output}/versions/batch_id={batch_id}")
 
 
 def start_change_stream(
     stream: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Track revisions of ``stream``; change rows go to ``output/changes``."""
-    table = f"{output}/revisions"
+    """Track revisions of ``stream`` in the folder ``output``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merge_revisions(spark, batch, table, batch_id)
-        batch_changes(spark, table, batch_id).write.mode("overwrite").parquet(
-            f"{output}/changes/batch_id={batch_id}"
-        )
+        write_versions(batch, batch_id, output)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -109,8 +42,10 @@ def start_change_stream(
 
 
 def read_changes(spark: SparkSession, output: str) -> DataFrame:
-    """All change rows written so far."""
-    return spark.read.parquet(f"{output}/changes")
+    """The newest version of every incident seen so far, each with ``sign`` 1."""
+    schema = StructType([INCIDENTS_SCHEMA[c] for c in (KEY, ORDER, *TRACKED)])
+    versions = spark.read.schema(schema).parquet(f"{output}/versions")
+    return latest_versions(versions.select(*schema.names), key=KEY, order=ORDER).withColumn("sign", F.lit(1))
 
 
 def live_category_counts(changes: DataFrame) -> DataFrame:

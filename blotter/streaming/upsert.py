@@ -1,9 +1,9 @@
 """Streaming upsert of incident versions into the current-incidents table.
 
-Each micro-batch is merged into the bucketed table (newer version wins, see
-``upsert_versions``).  The stream's checkpoint records which files have been
+Each micro-batch adds its own files to the table, and reading merges them
+(newer version wins, see ``read_current``).  The stream's checkpoint records which files have been
 processed, so a restart resumes where it stopped; a micro-batch replayed
-after a failure merges the same rows again, which changes nothing.
+after a failure adds the same rows again, which changes nothing.
 """
 
 from __future__ import annotations

@@ -76,3 +76,16 @@ def test_normalize_text(spark):
     )
     got = [r[0] for r in df.select(normalize_text("t")).collect()]
     assert got == ["CAFÉ BAR", "CAFÉ BAR", "STRASSE"]
+
+
+def test_line_breaks_and_exact_halves(spark):
+    from pyspark.sql import functions as F
+
+    from blotter.functions.incidents import occurrence_time, percent
+    from blotter.sources.export_lines import classify_export_lines
+
+    times = spark.createDataFrame([("01/02/2020 01:00:00 AM\n",), ("01/02/2020 01:00:00 AM",)], "t string")
+    assert [r[0] is None for r in times.select(occurrence_time("t")).collect()] == [True, False]
+    assert spark.range(1).select(percent(F.lit(29), F.lit(800))).first()[0] == 3.63
+    lines = spark.createDataFrame([("f", 1, "\r"), ("f", 2, "\r\r")], "file_name string, line_no long, line string")
+    assert [r.status for r in classify_export_lines(lines).orderBy("line_no").collect()] == ["skipped", "bad"]

@@ -87,3 +87,33 @@ def test_upsert_is_idempotent_and_ignores_older_versions(spark, odd):
     upsert_versions(spark, raw.join(oldest, ["incident_id", "updated_on"]), table)
     assert _rows(read_current(spark, table, INCIDENT_COLUMNS)) == first
     assert first == _rows(latest_versions(raw))
+
+
+def test_old_files_arrive_and_neighbours_do_not(spark, sf0001):
+    """A file dated long ago still counts after a restart; a copy beside the table never does."""
+    from blotter.plans import streams
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base, table = f"{root}/state", f"{root}/incidents.parquet"
+    raw = spark.read.parquet(f"{sf0001}/incidents.parquet")
+    raw.where("incident_id % 2 = 0").coalesce(1).write.parquet(table)
+    raw.limit(5).selectExpr("-incident_id as incident_id", "* except (incident_id)").write.parquet(f"{table}_backup")
+    for rest in (False, True):
+        if rest:
+            raw.where("incident_id % 2 = 1").coalesce(1).write.mode("append").parquet(table)
+            newest = max((p for p in os.scandir(table) if p.name.startswith("part-")), key=lambda p: p.stat().st_mtime)
+            os.utime(newest.path, (1_000_000_000, 1_000_000_000))
+        run_to_end(start_current_table_stream(streams._arrivals(spark, root), f"{base}/table", f"{base}/ck"))
+    expected = latest_versions(raw)
+    got = read_current(spark, f"{base}/table", INCIDENT_COLUMNS)
+    assert got.count() == expected.count() and got.where("incident_id < 0").count() == 0
+
+
+def test_empty_and_cut_off_tables(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/incidents.parquet")
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
+    upsert_versions(spark, raw.limit(0), table)
+    assert read_current(spark, table, INCIDENT_COLUMNS).count() == 0
+    os.makedirs(f"{table}/_temporary/0")
+    upsert_versions(spark, raw, table)
+    assert read_current(spark, table, INCIDENT_COLUMNS).count() == latest_versions(raw).count()
