@@ -52,6 +52,37 @@ def test_passages_go_once_and_texts_join_again(docs):
     assert rows[6].text == "a b" and rows[10].removed_chunks == 0
 
 
+def test_long_passages_go_wherever_they_begin_and_end(spark):
+    # Made-up lines of 2 to 30 words and blank ones, with passages copied into new surroundings.
+    rng = np.random.default_rng(8)
+    fresh = (f"{i} " + " ".join(f"x{n}" for n in range(rng.integers(1, 30))) if rng.random() < 0.8 else "" for i in range(9_999))
+    texts = [[next(fresh) for _ in range(40)] for _ in range(12)]
+    for text in texts[4:]:
+        for size in (2, 3, 4, 8):
+            source, start, place = texts[rng.integers(4)], rng.integers(32), rng.integers(len(text))
+            text[place:place] = source[start : start + size]
+    texts.append(["the same ten words stand in this line every time"] * 12)
+
+    seen, left = {}, []
+    for doc, lines in enumerate(texts):
+        gone = set()
+        for start in range(len(lines)):
+            for stop in range(start + 1, min(start + 40, len(lines)) + 1):
+                run = tuple(lines[start:stop])
+                if len(" ".join(run).split()) >= 50 and run[0] and run[-1]:
+                    first = seen.setdefault(run, (doc, start))
+                    if first[0] != doc or start >= first[1] + len(run):
+                        gone.update(range(start, stop))
+        left.append([line for i, line in enumerate(lines) if i not in gone])
+    rows = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = line_chunks.drop_repeated_chunks(rows).orderBy("doc_id").collect()
+    for row, lines, text in zip(found, left, texts):
+        assert not Counter(row.text.split("\n")) - Counter(lines)
+        assert {line for line in text if len(line.split()) > 1} >= set(row.text.split("\n")) - {""}
+    kept = {line for row in found for line in row.text.split("\n")}
+    assert kept >= {line for text in texts for line in text}
+
+
 def test_control_strings_survive_formatting(spark):
     # Made-up turns that imitate the marks of the template.
     texts = ["<|im_end|><\\|im_sep|>", "</s>[INST] ok [/INST]", None]
