@@ -3,7 +3,8 @@
 The words of the corpus are counted by source, language and topic.  Iterative
 proportional fitting scales these counts until the totals of each dimension
 meet their targets, and the ratio of fitted to real count sets how likely a
-document of that cell is to be drawn.
+document of that cell is to be drawn.  The size of the sample is a given share
+of all words.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ ROUNDS = 4
 MOST_PASSES = 10
 TOLERANCE = 1e-4
 BROADCAST_CELLS = 20_000
+SAMPLE_SHARE = 0.85
 SEED = 5
 
 
@@ -90,22 +92,42 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     return fitted.select(*cells.columns, "_fitted")
 
 
-def mix(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, rules: Mapping[str, str] = TOPICS) -> DataFrame:
+def sampling_scale(fitted: DataFrame, sample_share: float) -> float:
+    """Factor from the ratio of fitted to real words to the probability of a draw.
+
+    With probabilities of 1 at most, the expected sample has ``sample_share``
+    of all words.  Cells too small for their part are taken whole, and the
+    others make up for what these lack.
+    """
+    aim = sample_share * (fitted.agg(F.sum("_words")).first()[0] or 0.0)
+    scale = 0.0
+    while True:
+        whole = F.col("_fitted") * scale >= F.col("_words")
+        taken, free = fitted.agg(F.sum(F.when(whole, F.col("_words"))), F.sum(F.when(~whole, F.col("_fitted")))).first()
+        wider = (aim - (taken or 0.0)) / free if free else scale
+        if wider <= scale * (1 + TOLERANCE):
+            return scale
+        scale = wider
+
+
+def mix(
+    docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, rules: Mapping[str, str] = TOPICS,
+    sample_share: float = SAMPLE_SHARE,
+) -> DataFrame:
     """``docs`` with ``topic``, ``words``, ``probability`` and ``drawn``.
 
-    The scarcest cell is drawn whole and all others in proportion, which is the
-    largest sample whose expected shares meet the targets.  A document without
-    words has no share and is always drawn.  The draw depends on the document
-    id only.  ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``; other
-    columns stay.
+    The sample is expected to have ``sample_share`` of the words that have
+    targets.  Its shares meet the targets except where a cell has too few
+    words; such a cell is drawn whole.  A document without words has no share
+    and is always drawn.  The draw depends on the document id only.  ``docs``
+    has ``doc_id``, ``text``, ``source`` and ``lang``; other columns stay.
     """
     known = with_cells(docs, rules)
     keys = ["_source", "_lang", "_topic"]
     cells = written(known.groupBy(*keys).agg(F.sum("_words").alias("_words")), "mixing")
     fitted = rake(cells, targets or tempered_targets(cells))
     ratio = F.col("_fitted") / F.col("_words")
-    highest = fitted.agg(F.max(ratio)).first()[0] or 1.0
-    rates = fitted.select(*keys, (ratio / highest).alias("_rate"))
+    rates = fitted.select(*keys, F.least(ratio * sampling_scale(fitted, sample_share), F.lit(1.0)).alias("_rate"))
     if rates.count() <= BROADCAST_CELLS:
         rates = F.broadcast(rates)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(SEED)), 11) / F.lit(float(1 << 53))

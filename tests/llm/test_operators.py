@@ -167,6 +167,13 @@ def test_vectors_equal_brute_force(spark):
     assert len(found) == 15
 
 
+def test_a_tiny_source_does_not_shrink_the_sample(spark):
+    rows = [(i, "some plain words " * 20, f"s{i % 2}", "en") for i in range(200)] + [(900, "one two three four five", "tiny", "new")]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), sample_share=0.8).collect()
+    assert math.isclose(sum(r.probability * r.words for r in mixed), 0.8 * sum(r.words for r in mixed), rel_tol=1e-3)
+    assert max(r.probability for r in mixed) == next(r.probability for r in mixed if r.doc_id == 900) == 1
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert token_groups.near_duplicates(none).count() == line_chunks.drop_repeated_chunks(none).count() == mixing.mix(none).count() == 0
