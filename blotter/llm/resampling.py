@@ -7,6 +7,7 @@ and Gumbel noise turns the largest weights into a sample without replacement.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -138,7 +139,7 @@ def _noisy(df: DataFrame, model: RatioModel) -> DataFrame:
 def _weigh(docs: DataFrame, model: RatioModel) -> tuple[DataFrame, float | None]:
     """Weights with noise of all documents, and the least that the sample keeps."""
     scored = written(_noisy(docs.select("doc_id", "text"), model).drop("text"), "resampling")
-    likely = F.least(F.lit(1.0), F.exp(F.least(F.col("log_weight"), F.lit(1.0))) * model.target_share)
+    likely = F.exp(F.least(F.col("log_weight") + math.log(model.target_share), F.lit(0.0)))
     size = round(scored.agg(F.sum(likely)).first()[0] or 0)
     return scored, kth_largest(scored, "_noisy", size)
 

@@ -174,6 +174,14 @@ def test_a_tiny_source_does_not_shrink_the_sample(spark):
     assert max(r.probability for r in mixed) == next(r.probability for r in mixed if r.doc_id == 900) == 1
 
 
+def test_sample_keeps_good_text_where_it_is_rare(spark):
+    # Made-up texts: one in ten is good and has words of its own.
+    rows = [(i, " ".join(f"{'good' if i % 10 == 0 else 'poor'}{(i + n) % 40}" for n in range(60)), int(i % 10 == 0)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    judged = resampling.resample(docs, resampling.fit_ratio(docs, docs.select("doc_id", "quality"))).where("kept").collect()
+    assert {r.doc_id for r in judged} == set(range(0, 300, 10))
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert token_groups.near_duplicates(none).count() == line_chunks.drop_repeated_chunks(none).count() == mixing.mix(none).count() == 0
