@@ -5,10 +5,14 @@ substrings, and each substring has its own index.  Two codes that differ in at
 most ``r`` bits differ in at most ``r // SUBSTRINGS`` bits of some substring,
 so probing every index that far out finds all codes within ``r``.  The radius
 grows until enough codes lie inside; these are ranked by their real vectors.
+
+Vectors of similar length share a block, so that a few long ones do not blur
+the codes of the others.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,26 +27,26 @@ FIT_ROUNDS = 30
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 4_096
 CANDIDATES = 800
+LENGTH_STEP = 1.1
 SEED = 11
 BYTE_DISTANCE = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
 
 
 @dataclass(frozen=True)
 class Coder:
-    """Directions whose signs are the bits, and the largest vector length."""
+    """Directions whose signs are the bits."""
 
     directions: np.ndarray
-    longest: float
 
     def codes(self, vectors: np.ndarray, queries: bool = False) -> np.ndarray:
         """Bit codes, as rows of bytes.
 
-        A further coordinate fills each vector up to the largest length, so
-        that the nearest direction is the largest inner product.  Queries have
-        0 there, as their own length does not matter.
+        A further coordinate fills each vector up to the largest length among
+        ``vectors``, so that the nearest direction is the largest inner
+        product.  Queries have 0 there, as their own length does not matter.
         """
         squares = np.einsum("ij,ij->i", vectors, vectors)
-        rest = np.zeros(len(vectors)) if queries else np.sqrt(np.maximum(self.longest**2 - squares, 0))
+        rest = np.zeros(len(vectors)) if queries else np.sqrt(squares.max(initial=0) - squares)
         return np.packbits(np.column_stack([vectors, rest]) @ self.directions > 0, axis=1)
 
 
@@ -55,10 +59,13 @@ def _rotation(data: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return turn
 
 
-def learn_coder(sample: np.ndarray, longest: float) -> Coder:
-    """Learn rotations on a sample of vectors until they give ``BITS`` bits."""
+def learn_coder(sample: np.ndarray) -> Coder:
+    """Learn rotations on a sample of vectors until they give ``BITS`` bits.
+
+    The vectors are measured by the longest of their block, so none is longer than 1.
+    """
     rng = np.random.default_rng(SEED)
-    rest = np.sqrt(np.maximum(longest**2 - (sample**2).sum(axis=1), 0))
+    rest = np.sqrt(np.maximum(1 - (sample**2).sum(axis=1), 0))
     data = np.column_stack([sample, rest])
     _, axes = np.linalg.eigh(data.T @ data)
     axes = axes[:, ::-1][:, :BITS] if sample.shape[1] > 1 else np.eye(data.shape[1])
@@ -68,7 +75,7 @@ def learn_coder(sample: np.ndarray, longest: float) -> Coder:
     while bits < BITS:
         parts.append(axes @ _rotation(data @ axes, rng))
         bits += parts[-1].shape[1]
-    return Coder(np.column_stack(parts)[:, :BITS], longest)
+    return Coder(np.column_stack(parts)[:, :BITS])
 
 
 class SubstringIndex:
@@ -118,8 +125,9 @@ def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20) -> Data
     candidate, and ties go to the smaller id.  Vectors that are null, zero, not
     finite or not of the most common length take no part.  The coder is learned
     on ``FIT_ROWS`` vectors, all vectors are indexed, in blocks of about
-    ``BLOCK_ROWS``, and every block meets all queries.  Returns ``query_id``,
-    ``rank``, ``vec_id`` and ``score``.
+    ``BLOCK_ROWS`` whose lengths differ by a factor of ``LENGTH_STEP`` at most,
+    and every block meets all queries.  Returns ``query_id``, ``rank``,
+    ``vec_id`` and ``score``.
     """
     base, queries = (d.select("vec_id", "embedding").where(usable(F.col("embedding"))) for d in (base, queries))
     schema = "query_id long, vec_id long, score double"
@@ -128,14 +136,18 @@ def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20) -> Data
     if width is None:
         return base.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     base, queries = (d.where(F.size("embedding") == width) for d in (base, queries))
-    count, longest = base.agg(F.count("*"), F.max(length)).first()
-    sample = base.orderBy(F.xxhash64("vec_id", F.lit(SEED)), "vec_id").limit(FIT_ROWS).select("embedding").toArrow()
-    coder = learn_coder(_matrix(sample["embedding"]), longest)
-    blocks = -(-count // BLOCK_ROWS)
+    base = base.withColumn("length", length).withColumn("band", F.round(F.log("length") / math.log(LENGTH_STEP)).cast("int"))
+    bands = base.groupBy("band").agg(F.count("*").alias("rows"), F.max("length").alias("longest")).toPandas()
+    bands["parts"] = -(-bands["rows"] // BLOCK_ROWS)
+    bands["first"] = bands["parts"].cumsum() - bands["parts"]
+    blocks = int(bands["parts"].sum())
+    base = base.join(F.broadcast(base.sparkSession.createDataFrame(bands)), "band")
+    sample = base.orderBy(F.xxhash64("vec_id", F.lit(SEED)), "vec_id").limit(FIT_ROWS).select("embedding", "longest").toArrow()
+    coder = learn_coder(_matrix(sample["embedding"]) / sample["longest"].to_numpy()[:, None])
     groups = max(1, -(-queries.count() // QUERY_ROWS))
 
-    def part(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    def part(parts: Column) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), parts).cast("int")
 
     def every(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
@@ -156,8 +168,10 @@ def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20) -> Data
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, int), np.zeros(0, int), np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
-    indexed = base.select("*", F.lit(False).alias("asks"), part(blocks).alias("block"), every(groups).alias("group"))
-    asked = queries.select("*", F.lit(True).alias("asks"), every(blocks).alias("block"), part(groups).alias("group"))
+    indexed = base.select(
+        "vec_id", "embedding", F.lit(False).alias("asks"), (F.col("first") + part(F.col("parts"))).cast("int").alias("block"), every(groups).alias("group"),
+    )
+    asked = queries.select("*", F.lit(True).alias("asks"), every(blocks).alias("block"), part(F.lit(groups)).alias("group"))
     found = indexed.unionByName(asked).groupBy("block", "group").applyInArrow(search, schema)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

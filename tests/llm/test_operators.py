@@ -5,6 +5,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,6 +183,22 @@ def test_sample_keeps_good_text_where_it_is_rare(spark):
     assert {r.doc_id for r in judged} == set(range(0, 300, 10))
 
 
+@pytest.mark.parametrize(("longest", "spread"), [(2, 0.0), (3, 0.0), (3, 0.2)])
+def test_long_vectors_do_not_hide_neighbours(spark, longest, spread):
+    rng = np.random.default_rng(4)
+    data = rng.normal(size=(16_000, 64))
+    data *= np.exp(spread * rng.normal(size=(len(data), 1))) / np.linalg.norm(data, axis=1, keepdims=True)
+    data[7] *= longest / np.linalg.norm(data[7])
+    base = spark.createDataFrame(pa.table({"vec_id": np.arange(len(data)), "embedding": list(data)}))
+    found = binary_codes.nearest_neighbours(base, base.where("vec_id % 200 = 0"), 20).collect()
+    scores = data[::200] @ data.T
+    scores[np.arange(len(scores)), np.arange(0, len(data), 200)] = -np.inf
+    best = {(200 * i, int(j)) for i, row in enumerate(scores) for j in np.argsort(-row)[:20]}
+    recall = len(best & {(r.query_id, r.vec_id) for r in found}) / len(best)
+    print("recall", longest, spread, recall)
+    assert recall > 0.9
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert token_groups.near_duplicates(none).count() == line_chunks.drop_repeated_chunks(none).count() == mixing.mix(none).count() == 0
