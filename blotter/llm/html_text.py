@@ -4,6 +4,11 @@ Every paragraph earns points for its length and its commas and passes them to
 the elements around it, half as many at each step up.  An element's score is
 then discounted by the share of its text that stands inside links.  The best
 element is the article; siblings that score well or read like prose join it.
+
+Forms and elements named like side matter are left out, unless they wrap the
+article: the first main or article element or, on pages without one, most of
+the points.  An article element after more text than it holds is a comment or a
+teaser and does not count.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 SKIPPED = frozenset(
-    "aside audio button canvas dialog fieldset footer form head header iframe input label menu "
+    "aside audio button canvas dialog fieldset footer head header iframe input label menu "
     "nav noscript object script select style svg template textarea title video".split()
 )
 INLINE = frozenset(
@@ -42,14 +47,14 @@ SELF_CLOSING = {
     "option": ("option", frozenset(("select",))),
 }
 SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|widget|comments?|disqus|"
+    r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|widget|comments?|disqus|"
     r"respon(?:d|ses)|repl(?:y|ies)|reader-?comments|notices?|cookies?|consent|gdpr|newsletter|"
     r"subscri\w+|sign-?up|log-?in|share|sharing|social|related|recommend\w*|breadcrumbs?|menu|"
     r"nav\w*|foot(?:er)?|header|masthead|toolbar|pagination|pager|popup|modal|skip-?link)(?=$|[\s_-])",
     re.IGNORECASE,
 )
 SIDE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
 ARTICLE_TAGS = frozenset(("article", "main"))
 SIBLING_SHARE = 0.2
@@ -57,11 +62,11 @@ PROSE_CHARS = 80
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "score", "chars", "linked", "aside")
+    __slots__ = ("tag", "parent", "score", "points", "chars", "linked", "aside", "doubtful")
 
-    def __init__(self, tag: str, parent: _Element | None, aside: bool) -> None:
-        self.tag, self.parent, self.aside = tag, parent, aside
-        self.score = 0.0
+    def __init__(self, tag: str, parent: _Element | None, aside: bool, doubtful: bool = False) -> None:
+        self.tag, self.parent, self.aside, self.doubtful = tag, parent, aside, doubtful
+        self.score = self.points = 0.0
         self.chars = self.linked = 0
 
     def inside(self, other: _Element) -> bool:
@@ -82,32 +87,59 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Element("", None, False)
         self.blocks: list[tuple[_Element, str]] = []
+        self.links: list[int] = []
+        self.articles: dict[str, tuple[_Element, int]] = {}
         self.text: list[str] = []
         self.linked = 0
         self.in_link = False
 
     def end_block(self) -> None:
-        """Close the current block and hand its points to the elements around it."""
+        """Close the current block."""
         if not self.text:
             return
         block = " ".join("".join(self.text).split())
         linked, self.linked = self.linked, 0
         self.text = []
-        if not block:
-            return
-        self.blocks.append((self.at, block))
-        points = 1 + block.count(",") + min(len(block) / 100, 3)
-        node: _Element | None = self.at
-        if node.tag == "p":
-            node.chars += len(block)
-            node.linked += min(linked, len(block))
-            node = node.parent
-        while node is not None:
-            node.score += points
-            node.chars += len(block)
-            node.linked += min(linked, len(block))
-            points /= 2
-            node = node.parent
+        if block:
+            self.blocks.append((self.at, block))
+            self.links.append(min(linked, len(block)))
+
+    def score_blocks(self) -> None:
+        """Drop the blocks of side matter; the others hand their points to the elements around them."""
+        found = [(place, block, linked, 1 + block.count(",") + min(len(block) / 100, 3))
+                 for (place, block), linked in zip(self.blocks, self.links)]
+        for place, _, _, points in found:
+            node: _Element | None = place
+            while node is not None:
+                node.points += points
+                node = node.parent
+        article, before = self.articles.get("main") or self.articles.get("article") or (None, 0)
+
+        def left_out(node: _Element | None) -> bool:
+            while node is not None:
+                if node.doubtful and not (article.inside(node) if article else 2 * node.points > self.root.points):
+                    return True
+                node = node.parent
+            return False
+
+        if article and article.tag == "article" and sum(f[3] for f in found[:before] if not left_out(f[0])) > article.points:
+            article = None
+        self.blocks = []
+        for place, block, linked, points in found:
+            if left_out(place):
+                continue
+            self.blocks.append((place, block))
+            node = place
+            if node.tag == "p":
+                node.chars += len(block)
+                node.linked += linked
+                node = node.parent
+            while node is not None:
+                node.score += points
+                node.chars += len(block)
+                node.linked += linked
+                points /= 2
+                node = node.parent
 
     def leave(self, tags: str, stops: frozenset[str]) -> None:
         """Close the nearest open element of ``tags`` that lies below ``stops``."""
@@ -134,15 +166,18 @@ class _Page(HTMLParser):
         if tag in SELF_CLOSING:
             self.leave(*SELF_CLOSING[tag])
         aside = self.at.aside or tag in SKIPPED
+        doubtful = tag == "form"
         if attrs and not aside and tag not in ("html", "body", *ARTICLE_TAGS):
             named = dict(attrs)
-            aside = (
-                "hidden" in named
-                or (named.get("aria-hidden") or "").lower() == "true"
-                or (named.get("role") or "").lower() in SIDE_ROLES
+            role = (named.get("role") or "").lower()
+            aside = "hidden" in named or (named.get("aria-hidden") or "").lower() == "true" or role in SIDE_ROLES
+            doubtful = (
+                doubtful or role == "form"
                 or bool(SIDE_NAMES.search(f"{named.get('class') or ''} {named.get('id') or ''}"))
             )
-        self.at = _Element(tag, self.at, aside)
+        self.at = _Element(tag, self.at, aside, doubtful)
+        if tag in ARTICLE_TAGS and not aside:
+            self.articles.setdefault(tag, (self.at, len(self.blocks)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -172,6 +207,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    page.score_blocks()
     if not page.blocks:
         return ""
     candidates = {}

@@ -199,6 +199,22 @@ def test_long_vectors_do_not_hide_neighbours(spark, longest, spread):
     assert recall > 0.9
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='content no-sidebar'", "div class='site has-sidebar'", "div class='post comments-open'", "form action=x"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_named_like_side_matter_keep_the_article(wrapper, inner):
+    page = (f"<{wrapper}><{inner}><p>First, a long text.</p><p>Second, and more, of it.</p></{inner}>"
+            f"<div class=comments><article><p>Me too</p></article></div></{wrapper.split()[0]}>")
+    assert main_text(page) == "First, a long text. Second, and more, of it."
+
+
+def test_comments_in_article_elements_stay_out():
+    # A made-up page whose text stands in a plain element.
+    body = "".join(f"<p>Part {i} of the text, which is long, and goes on.</p>" for i in range(6))
+    comments = "".join(f"<article><p>Comment {i}, with some words, too.</p></article>" for i in range(4))
+    assert "Comment" not in main_text(f"<div>{body}</div><div class=comments>{comments}</div>")
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert token_groups.near_duplicates(none).count() == line_chunks.drop_repeated_chunks(none).count() == mixing.mix(none).count() == 0
