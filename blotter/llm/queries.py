@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import binary_codes, html_text, lattice, line_chunks, mixing, pieces, resampling, token_groups
+from blotter.llm import binary_codes, html_text, lattice, line_chunks, mixing, pieces, resampling, superminhash, token_groups
 from blotter.sources.tables import read_table
 
 QUERY_STEP = 20
 HELD_OUT_PART, PARTS = 2, 7
 LINK_WORDS, LINK_PERCENT = 4, 85
+COPY_WORDS, COPY_PERCENT = 3, 85
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -56,3 +57,8 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return token_groups.near_duplicates(read_table(spark, root, "documents"), LINK_WORDS, LINK_PERCENT)
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of each document, and whether it is the one to keep."""
+    return superminhash.group_near_copies(read_table(spark, root, "documents"), COPY_WORDS, COPY_PERCENT)
