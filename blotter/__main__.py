@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     for module in MODULES:
         job = getattr(module, args.job, None)
         if callable(job):
-            job(spark, args.tables).write.mode("overwrite").parquet(args.output)
+            job(spark, args.tables).write.parquet(args.output)
             return
     parser.error(f"unknown job {args.job!r}; known jobs: {', '.join(job_names())}")
 

@@ -141,3 +141,53 @@ def leaderboard(
         run, model, "rank", "auc", "accuracy", "weighted_precision", "weighted_recall",
         "weighted_f1", "tn", "fp", "fn", "tp",
     )
+
+
+def calibration(
+    pred: DataFrame, group: Sequence[str], label: str = "label", probability: str = "probability", buckets: int = 10
+) -> DataFrame:
+    """Mean predicted probability and share of positives, by bucket of equal width.
+
+    Bucket ``b`` begins at the double nearest to ``b / buckets``.  The edges are
+    compared, not computed from the probability, so a value on an edge never
+    falls below it.  Probability 1 belongs to the last bucket.
+    """
+    bucket = sum((F.when(F.col(probability) >= b / buckets, 1).otherwise(0) for b in range(1, buckets)), F.lit(0))
+    return pred.groupBy(*group, bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg((F.col(label) == 1).cast("double")).alias("arrest_rate"),
+    )
+
+
+def code_drift(
+    rows: DataFrame, features: Sequence[str], run: str = "run_id", time: str = "trained_at"
+) -> DataFrame:
+    """How the share and dictionary code of every value moved from run to run.
+
+    ``rows`` holds the training rows of several runs.  Each run but the first is
+    compared with the one before it, by the earliest ``time``.  The code of a
+    value is its place by count, ties by value, as string indexers give it.  A
+    value that one of the two runs lacks has count and share 0 and no code there.
+
+    Windows and joins work on one row for each run and distinct value.
+    """
+    runs = rows.groupBy(run).agg(F.min(time).alias("_at"), F.count(F.lit(1)).alias("_rows"))
+    pairs = runs.select(run, F.lag(run).over(Window.orderBy("_at", run)).alias(f"previous_{run}")).where(
+        F.col(f"previous_{run}").isNotNull())
+    named = F.explode(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in features)))
+    counts = rows.select(run, named.alias("_named")).select(run, "_named.*").where("value is not null").groupBy(
+        run, "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy(run, "feature").orderBy(F.desc("n"), "value"))
+    coded = counts.join(runs, run).select(
+        run, "feature", "value", "n", (F.col("n") / F.col("_rows")).alias("share"), (place - 1).cast("double").alias("code"))
+    keys = [run, f"previous_{run}", "feature", "value"]
+    now = coded.join(pairs, run).select(*keys, "n", "share", "code")
+    measures = [F.col(c).alias(f"previous_{c}") for c in ("n", "share", "code")]
+    before = coded.withColumnRenamed(run, f"previous_{run}").join(pairs, f"previous_{run}").select(*keys, *measures)
+    both = now.join(before, keys, "full")
+    for c in ("n", "previous_n", "share", "previous_share"):
+        both = both.withColumn(c, F.coalesce(c, F.lit(0)))
+    return both.select(
+        *keys, "previous_n", "n", "previous_share", "share", (F.col("share") - F.col("previous_share")).alias("share_change"),
+        "previous_code", "code", (~F.col("code").eqNullSafe(F.col("previous_code"))).alias("stale"))

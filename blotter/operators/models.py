@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.features import FEATURES, LAYOUT
+from blotter.session import checkpoint_root
 
 MODEL_NAMES = ["logistic_regression", "random_forest", "gbt"]
+PARTITION_ROWS = 20_000
 
 
 def train_logistic(max_iter: int = 100, reg_param: float = 0.01) -> LogisticRegression:
@@ -51,14 +53,14 @@ def train_gbt(
     )
 
 
-def learner(name: str, max_bins: int = 64):
+def learner(name: str, max_bins: int = 64, seed: int = 42):
     """The learner behind a model name; tree bins cover the largest dictionary."""
     if name == "logistic_regression":
         return train_logistic()
     if name == "random_forest":
-        return train_random_forest(max_bins=max_bins)
+        return train_random_forest(max_bins=max_bins, seed=seed)
     if name == "gbt":
-        return train_gbt(max_bins=max_bins)
+        return train_gbt(max_bins=max_bins, seed=seed)
     raise ValueError(f"unknown model {name!r}")
 
 
@@ -69,10 +71,23 @@ class FittedModel:
     fit_seconds: float
 
 
-def fit_model(name: str, train: DataFrame, max_bins: int = 64) -> FittedModel:
+def in_fixed_order(rows: DataFrame, key: str = "incident_id", partition_rows: int = PARTITION_ROWS) -> DataFrame:
+    """``rows`` checkpointed in partitions that depend on nothing but their values.
+
+    Tree learners draw their samples by partition, so the same rows in other
+    partitions give another model.  Here the number of rows decides the number of
+    partitions, and the unique ``key`` decides place and order.  So a fit can be
+    repeated under any cluster and shuffle settings.
+    """
+    checkpoint_root(rows.sparkSession)
+    parts = max(1, -(-rows.count() // partition_rows))
+    return rows.repartition(parts, key).sortWithinPartitions(key).checkpoint()
+
+
+def fit_model(name: str, train: DataFrame, max_bins: int = 64, seed: int = 42) -> FittedModel:
     """Fit one learner on assembled training rows and time the fit."""
     started = time.perf_counter()
-    fitted = learner(name, max_bins).fit(train.select(FEATURES, "label"))
+    fitted = learner(name, max_bins, seed).fit(train.select(FEATURES, "label"))
     return FittedModel(name, fitted, time.perf_counter() - started)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,3 +50,8 @@ def missing_value_profile(df: DataFrame) -> DataFrame:
         safe_ratio("nulls", "_rows").alias("null_share"),
         F.col("blanks").cast("bigint").alias("blanks"),
     )
+
+
+def preview(df: DataFrame, order: Sequence[str], rows: int = 3) -> DataFrame:
+    """The first ``rows`` rows by ``order``, whole; each task keeps only that many."""
+    return df.orderBy(*order).limit(rows)

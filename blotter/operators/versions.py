@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,6 +45,40 @@ def latest_versions(
     return latest.select(*picked)
 
 
+def preferred_versions(
+    df: DataFrame, ties: Sequence[str], key: str = "incident_id", order: str = "updated_on"
+) -> DataFrame:
+    """One row per ``key``: of those with the greatest timestamp ``order``, the first by ``ties``.
+
+    NULL comes first among ``ties`` and text goes by code points.  This merges
+    sources whose versions of one moment may differ, in one aggregate.
+    """
+    age = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") - F.col(order)
+    first = F.min_by(F.struct(*df.columns), F.struct(age, *ties)).alias("_first")
+    return df.groupBy(key).agg(first).select("_first.*")
+
+
+def version_history(df: DataFrame, key: str = "incident_id", order: str = "updated_on") -> DataFrame:
+    """Every distinct version with its number, its period of validity and what it changed.
+
+    Adds ``version`` (from 1), ``valid_to`` (``order`` of the next version, NULL
+    for the latest), ``is_current`` and ``changed``, the columns whose value
+    differs from the version before.  Copies collapse before the shuffle by
+    ``key``, so a task gets the distinct versions of a key, not its rows.
+    """
+    by_age = Window.partitionBy(key).orderBy(order)
+    compared = [c for c in df.columns if c not in (key, order)]
+    numbered = df.distinct().select(
+        "*",
+        F.row_number().over(by_age).alias("version"),
+        F.lead(order).over(by_age).alias("valid_to"),
+        F.lag(F.struct(*compared)).over(by_age).alias("_before"),
+    )
+    differing = [F.when(~F.col(c).eqNullSafe(F.col("_before").getField(c)), F.lit(c)) for c in compared]
+    changed = F.when(F.col("version") > 1, F.array_compact(F.array(*differing))).otherwise(F.array().cast("array<string>"))
+    return numbered.select(*df.columns, "version", "valid_to", F.col("valid_to").isNull().alias("is_current"), changed.alias("changed"))
+
+
 def distinct_versions(df: DataFrame) -> DataFrame:
     """Drop exact repeated rows, keeping every distinct version.
 

@@ -23,9 +23,13 @@ from blotter.operators.aggregates import (
     top_k,
     top_k_per_group,
 )
+from blotter.operators.series import close_series
 from blotter.operators.sql import sql_query
 from blotter.plans.common import current_incidents
 
+# Longest time between two incidents of a series.
+REPEAT_DAYS = 14
+
 # Offense categories that get their own column in the district cross-tab,
 # as (column name, exact category text).
 CROSSTAB_CATEGORIES = [
@@ -312,3 +316,14 @@ def location_text_normalized_counts(spark: SparkSession, root: str) -> DataFrame
     return per_spelling.groupBy("location_key").agg(
         F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("spellings")
     )
+
+
+def repeat_incident_series(spark: SparkSession, root: str) -> DataFrame:
+    """Places hit repeatedly: incidents of one category on one block, at most 14 days apart."""
+    current = current_incidents(spark, root, ["block", "primary_type", "date_text", "arrest"])
+    timed = current.select(
+        "block", "primary_type", occurrence_time("date_text").alias("at"),
+        F.when(F.col("arrest"), 1).otherwise(0).cast("bigint").alias("arrests"),
+    ).where(F.col("at").isNotNull())
+    series = close_series(timed, ["block", "primary_type"], "at", REPEAT_DAYS, ["arrests"])
+    return series.where(F.col("n") >= 2)

@@ -59,4 +59,11 @@ ORACLE_JOBS = {
     "stream_latest_versions": streams.stream_latest_versions,
     "stream_category_counts": streams.stream_category_counts,
     "stream_arrest_rate_by_district": streams.stream_arrest_rate_by_district,
+    "incident_history": ingest.incident_history,
+    "preview_incidents": ingest.preview_incidents,
+    "repeat_incident_series": analytics.repeat_incident_series,
+    "score_calibration": evaluation.score_calibration,
+    "matured_model_metrics": evaluation.matured_model_metrics,
+    "category_index_drift": evaluation.category_index_drift,
+    "stream_district_beat_mismatch": streams.stream_district_beat_mismatch,
 }

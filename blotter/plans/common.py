@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.versions import latest_versions
-from blotter.sources.tables import read_incidents
+from blotter.sources.tables import find_table, read_incidents
 
 SQL_DIR = Path(__file__).parent / "sql"
 
@@ -19,8 +19,13 @@ def current_incidents(
     """Latest version of every incident, carrying only ``columns``.
 
     Naming the columns keeps the Parquet scan and the shuffle of the version
-    merge as narrow as the job needs.
+    merge as narrow as the job needs.  A folder with a ``current_incidents``
+    table has its versions merged already, so nothing is shuffled here.
     """
+    merged = find_table(spark, root, "current_incidents")
+    if merged is not None:
+        wanted = set(columns or merged.columns) | {"incident_id", "updated_on"}
+        return merged.select(*(c for c in merged.columns if c in wanted))
     return latest_versions(read_incidents(spark, root), columns=columns)
 
 

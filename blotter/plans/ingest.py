@@ -10,18 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.functions import occurrence_time
 from blotter.operators.current_table import read_current, upsert_versions
 from blotter.operators.prepare import CLEAN_COLUMNS, clean_incidents as clean_rows
 from blotter.operators.prepare import missing_fields, prepare_incidents as prepare_rows
-from blotter.operators.profile import describe_schema, missing_value_profile as profile_rows
-from blotter.operators.versions import distinct_versions
+from blotter.operators.profile import describe_schema, missing_value_profile as profile_rows, preview
+from blotter.operators.versions import distinct_versions, preferred_versions, version_history
+from blotter.plans.analytics import arrest_rate_by_category
 from blotter.plans.common import current_incidents
 from blotter.session import scratch_path
 from blotter.sources.csv import read_csv, write_csv
 from blotter.sources.export_lines import bad_lines, classify_export_lines, good_lines
-from blotter.sources.schemas import INCIDENT_COLUMNS, INCIDENTS_SCHEMA
+from blotter.sources.schemas import EXPORT_LINES_SCHEMA, INCIDENT_COLUMNS, INCIDENTS_SCHEMA
 from blotter.sources.tables import read_export_lines, read_incidents, table_path
 
 
@@ -54,7 +56,7 @@ def run_clean_job(spark: SparkSession, root: str, output: str) -> DataFrame:
     """Batch ingest: current incidents usable for modelling, written to ``output``."""
     columns = ["district", "primary_type", "location_description", "year", "date_text", "arrest", "domestic"]
     clean = clean_rows(current_incidents(spark, root, columns))
-    clean.write.mode("overwrite").parquet(output)
+    clean.write.parquet(output)
     return spark.read.parquet(output).select(*CLEAN_COLUMNS)
 
 
@@ -88,14 +90,11 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_export_parse_job(spark: SparkSession, lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Parse export lines; write typed rows to ``output/rows`` and bad lines to ``output/quarantine``."""
-    classified = classify_export_lines(lines).persist()
-    try:
-        good_lines(classified).write.mode("overwrite").parquet(f"{output}/rows")
-        bad_lines(classified).write.mode("overwrite").parquet(f"{output}/quarantine")
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(f"{output}/rows"), spark.read.parquet(f"{output}/quarantine")
+    """Parse export lines once into ``output``, in a folder for each status; return good and bad lines."""
+    classify_export_lines(lines).write.partitionBy("status").parquet(output)
+    schema = StructType([*EXPORT_LINES_SCHEMA, StructField("reason", StringType()), *INCIDENTS_SCHEMA, StructField("status", StringType())])
+    classified = spark.read.schema(schema).parquet(output)
+    return good_lines(classified), bad_lines(classified)
 
 
 def parse_export_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -105,18 +104,57 @@ def parse_export_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined export lines with the reason they failed, as the parse job writes them.
-
-    The classification is materialized once by the job; filtering the lazy
-    classification directly would push the 22 field checks into one oversized
-    filter method that the JVM leaves uncompiled.
-    """
+    """Quarantined export lines with the reason they failed, as the parse job writes them."""
     _, quarantine = run_export_parse_job(
         spark, read_export_lines(spark, root), scratch_path(spark, "export_parse")
     )
     return quarantine
 
 
+def run_portal_load(spark: SparkSession, lines: DataFrame, known: DataFrame, output: str) -> DataFrame:
+    """Merge raw export lines with the rows of ``known`` into a table of current incidents.
+
+    ``lines`` come from ``read_export_files`` or an ``export_lines`` table, and
+    ``known`` is a table of versions or the result of an earlier load.  Of each
+    incident the newest version stays; on a tie a row of ``known`` that came from
+    no file wins, then the first line of the first file.  So loading files again,
+    or in another order, changes nothing.  Every row keeps its ``file_name`` and
+    ``line_no``.
+
+    Writes ``parsed_lines.parquet`` (with the bad lines and their reasons),
+    ``current_incidents.parquet`` and ``arrest_rate_by_category.parquet`` to
+    ``output``.  Jobs given that folder read the merged table as it is.
+    """
+    good, _ = run_export_parse_job(spark, lines, table_path(output, "parsed_lines"))
+    merged = preferred_versions(known.unionByName(good, allowMissingColumns=True), ties=["file_name", "line_no"])
+    merged.write.parquet(table_path(output, "current_incidents"))
+    arrest_rate_by_category(spark, output).write.parquet(table_path(output, "arrest_rate_by_category"))
+    return spark.read.schema(merged.schema).parquet(table_path(output, "current_incidents"))
+
+
+def load_portal_export(spark: SparkSession, root: str) -> DataFrame:
+    """Current incidents after loading the raw export lines of ``root`` on top of its incidents."""
+    loaded = run_portal_load(spark, read_export_lines(spark, root), read_incidents(spark, root), scratch_path(spark, "portal_load"))
+    return loaded.select(*INCIDENT_COLUMNS)
+
+
+def run_history_job(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """Write every version of every incident, with its period of validity and changes, to ``output``."""
+    history = version_history(read_incidents(spark, root))
+    history.write.parquet(output)
+    return spark.read.schema(history.schema).parquet(output)
+
+
+def incident_history(spark: SparkSession, root: str) -> DataFrame:
+    """History of all incidents, from which any past state can be read."""
+    return run_history_job(spark, root, scratch_path(spark, "incident_history"))
+
+
+def preview_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """The first three prepared rows in full."""
+    return preview(prepare_incidents(spark, root), ["incident_id", "updated_on"])
+
+
 def unparsed_dates(spark: SparkSession, root: str) -> DataFrame:
     """Current incidents whose occurrence text is missing or does not parse."""
     current = current_incidents(spark, root, ["date_text"])

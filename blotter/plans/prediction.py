@@ -18,6 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions import occurrence_time
 from blotter.operators import evaluation as ev
 from blotter.operators.features import (
     as_array,
@@ -30,9 +31,10 @@ from blotter.operators.models import (
     FittedModel,
     feature_importances,
     fit_model,
+    in_fixed_order,
     predict,
 )
-from blotter.operators.prepare import clean_incidents as clean_rows
+from blotter.operators.prepare import clean_incidents as clean_rows, drop_incomplete, prepare_incidents
 from blotter.operators.sampling import proportion_estimate, sample_by_key, split_by_key
 from blotter.plans.common import current_incidents
 from blotter.session import scratch_path
@@ -44,23 +46,34 @@ SEED = 42
 SAMPLE_FRACTION = 0.05
 TRAIN_FRACTION = 0.8
 DEFAULT_MAX_BINS = 64
+BACKTEST_YEARS = 5
 _SOURCE_COLUMNS = [
     "district", "primary_type", "location_description", "year", "date_text", "arrest", "domestic",
 ]
 
 
+@dataclass(frozen=True)
+class Options:
+    """What a prediction job can vary: share of incidents, split, seed and learners."""
+
+    fraction: float = SAMPLE_FRACTION
+    train_fraction: float = TRAIN_FRACTION
+    seed: int = SEED
+    learners: tuple[str, ...] = tuple(MODEL_NAMES)
+
+
 def clean_current(spark: SparkSession, root: str) -> DataFrame:
     """Current incidents usable for modelling (see the ingest job)."""
     return clean_rows(current_incidents(spark, root, _SOURCE_COLUMNS))
 
 
-def incident_sample(spark: SparkSession, root: str) -> DataFrame:
-    """Reproducible 5% sample of the clean incidents, keyed by incident id."""
-    return sample_by_key(clean_current(spark, root), "incident_id", SAMPLE_FRACTION, SEED)
+def incident_sample(spark: SparkSession, root: str, options: Options = Options()) -> DataFrame:
+    """Reproducible sample of the clean incidents (5% by default), keyed by incident id."""
+    return sample_by_key(clean_current(spark, root), "incident_id", options.fraction, options.seed)
 
 
-def _split_rows(spark: SparkSession, root: str) -> DataFrame:
-    return split_by_key(incident_sample(spark, root), "incident_id", TRAIN_FRACTION, SEED)
+def _split_rows(spark: SparkSession, root: str, options: Options = Options()) -> DataFrame:
+    return split_by_key(incident_sample(spark, root, options), "incident_id", options.train_fraction, options.seed)
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
@@ -91,27 +104,20 @@ class ModelData:
     def max_bins(self) -> int:
         return max(DEFAULT_MAX_BINS, largest_dictionary(self.features))
 
-    def release(self) -> None:
-        for df in (self.train, self.test, self.rows):
-            df.unpersist()
-
 
-def prepare_model_data(spark: SparkSession, root: str) -> ModelData:
+def prepare_model_data(spark: SparkSession, root: str, options: Options = Options()) -> ModelData:
     """Split the sample, fit dictionaries on training rows, assemble vectors.
 
-    The split rows and both assembled sets are persisted: three learners
-    and the evaluation read them repeatedly.  Persisted blocks lost with an
-    executor are recomputed from the lineage.
+    The split rows are checkpointed in a fixed order.  Three learners and the
+    evaluation read them repeatedly, and all get the same rows in the same
+    partitions, whatever is lost and computed again.
     """
-    rows = _split_rows(spark, root).persist()
-    train_rows = rows.where(F.col("split") == "train")
-    rows.count()  # the clock times fitting, not reading the source
+    rows = in_fixed_order(_split_rows(spark, root, options))
     started = time.perf_counter()
-    features = fit_features(train_rows)
+    features = fit_features(rows.where(F.col("split") == "train"))
     feature_seconds = time.perf_counter() - started
     vectors = features.transform(rows)
-    train = vectors.where(F.col("split") == "train").persist()
-    test = vectors.where(F.col("split") == "test").persist()
+    train, test = (vectors.where(F.col("split") == part) for part in ("train", "test"))
     return ModelData(rows, features, feature_seconds, train, test)
 
 
@@ -200,62 +206,59 @@ class Comparison:
     output: str
 
 
-def run_comparison_job(spark: SparkSession, root: str, output: str) -> Comparison:
-    """Train the three classifiers on the same split and compare them.
+def run_comparison_job(spark: SparkSession, root: str, output: str, options: Options = Options()) -> Comparison:
+    """Train the classifiers on the same split and compare them.
 
     Writes ``output/stage_counts``, ``output/leaderboard`` and
     ``output/best_model`` (the fitted feature stages plus the best
     classifier), and logs the row count of every stage.
     """
-    data = prepare_model_data(spark, root)
-    try:
-        counts = stage_counts(spark, root, data)
-        counts.write.mode("overwrite").parquet(f"{output}/stage_counts")
-        stage_rows = {r["stage"]: r["rows"] for r in spark.read.parquet(f"{output}/stage_counts").collect()}
-        for stage in ("raw", "current", "clean", "sample", "train", "test", "scored"):
-            log.info("stage %s: %d rows", stage, stage_rows[stage])
-
-        fitted = {name: fit_model(name, data.train, data.max_bins) for name in MODEL_NAMES}
-        predictions = None
-        for name in MODEL_NAMES:
-            scored = predict(fitted[name].model, data.test).withColumn("model", F.lit(name))
-            predictions = scored if predictions is None else predictions.unionByName(scored)
-        group = ["model"]
-        metrics = ev.classification_metrics(ev.confusion_counts(predictions, group))
-        aucs = ev.roc_auc(predictions, group).drop("rows")
-        fit_rows = spark.createDataFrame(
-            [(n, data.feature_seconds + fitted[n].fit_seconds) for n in MODEL_NAMES],
-            "model string, fit_seconds double",
-        )
-        board = (
-            metrics.join(aucs, group, "left")
-            .join(fit_rows, group)
-            .withColumns(
-                {
-                    "train_rows": F.lit(stage_rows["train"]).cast("bigint"),
-                    "test_rows": F.lit(stage_rows["test"]).cast("bigint"),
-                    "scored_rows": F.lit(stage_rows["scored"]).cast("bigint"),
-                }
-            )
-        )
-        ranked = board.withColumn("best", F.row_number().over(_board_order()) == 1).select(
-            "model", "auc", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",
-            "tn", "fp", "fn", "tp", "train_rows", "test_rows", "scored_rows", "fit_seconds", "best",
+    data = prepare_model_data(spark, root, options)
+    counts = stage_counts(spark, root, data)
+    counts.write.parquet(f"{output}/stage_counts")
+    stage_rows = {r["stage"]: r["rows"] for r in spark.read.parquet(f"{output}/stage_counts").collect()}
+    for stage in ("raw", "current", "clean", "sample", "train", "test", "scored"):
+        log.info("stage %s: %d rows", stage, stage_rows[stage])
+
+    fitted = {name: fit_model(name, data.train, data.max_bins, options.seed) for name in options.learners}
+    predictions = None
+    for name in options.learners:
+        scored = predict(fitted[name].model, data.test).withColumn("model", F.lit(name))
+        predictions = scored if predictions is None else predictions.unionByName(scored)
+    group = ["model"]
+    metrics = ev.classification_metrics(ev.confusion_counts(predictions, group))
+    aucs = ev.roc_auc(predictions, group).drop("rows")
+    fit_rows = spark.createDataFrame(
+        [(n, data.feature_seconds + fitted[n].fit_seconds) for n in options.learners],
+        "model string, fit_seconds double",
+    )
+    board = (
+        metrics.join(aucs, group, "left")
+        .join(fit_rows, group)
+        .withColumns(
+            {
+                "train_rows": F.lit(stage_rows["train"]).cast("bigint"),
+                "test_rows": F.lit(stage_rows["test"]).cast("bigint"),
+                "scored_rows": F.lit(stage_rows["scored"]).cast("bigint"),
+            }
         )
-        ranked.write.mode("overwrite").parquet(f"{output}/leaderboard")
-        written = spark.read.parquet(f"{output}/leaderboard")
-        best_name = written.where(F.col("best")).select("model").first()["model"]
-        best = PipelineModel(stages=[*data.features.stages, fitted[best_name].model])
-        best.write().overwrite().save(f"{output}/best_model")
-        log.info("best model by AUC: %s", best_name)
-        board_sorted = written.orderBy(ev.model_position(F.col("model")))
-        return Comparison(board_sorted, best_name, best, fitted, output)
-    finally:
-        data.release()
+    )
+    ranked = board.withColumn("best", F.row_number().over(_board_order()) == 1).select(
+        "model", "auc", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",
+        "tn", "fp", "fn", "tp", "train_rows", "test_rows", "scored_rows", "fit_seconds", "best",
+    )
+    ranked.write.parquet(f"{output}/leaderboard")
+    written = spark.read.parquet(f"{output}/leaderboard")
+    best_name = written.where(F.col("best")).select("model").first()["model"]
+    best = PipelineModel(stages=[*data.features.stages, fitted[best_name].model])
+    best.write().save(f"{output}/best_model")
+    log.info("best model by AUC: %s", best_name)
+    board_sorted = written.orderBy(ev.model_position(F.col("model")))
+    return Comparison(board_sorted, best_name, best, fitted, output)
 
 
 def _board_order():
-    # Three rows, one per model: a global window is trivially small.
+    # One row per model: a global window is trivially small.
     return Window.orderBy(
         F.col("auc").desc_nulls_last(), ev.model_position(F.col("model"))
     )
@@ -278,7 +281,7 @@ def run_scoring_job(spark: SparkSession, root: str, model_dir: str, model_name:
     """Score every clean current incident with a saved pipeline and write the scores."""
     model = PipelineModel.load(model_dir)
     scores = score_with_model(model, model_name, clean_current(spark, root))
-    scores.write.mode("overwrite").parquet(output)
+    scores.write.parquet(output)
     return spark.read.parquet(output)
 
 
@@ -296,3 +299,50 @@ def sampled_arrest_rate_estimate(spark: SparkSession, root: str) -> DataFrame:
         clean_current(spark, root), "incident_id", SAMPLE_FRACTION, SEED, purpose="estimate"
     )
     return proportion_estimate(sample)
+
+
+def run_backtest_job(
+    spark: SparkSession, root: str, output: str, options: Options = Options(fraction=1.0, learners=("random_forest",)),
+    years: int = BACKTEST_YEARS,
+) -> DataFrame:
+    """Predict each of the latest ``years`` years with a model of all years before it.
+
+    Dictionaries and model are fitted anew for every test year, so nothing of
+    that year or later leaks in.  Years go by the occurrence text.  The first of
+    ``options.learners`` is used.  Writes the held-out scores to ``output/scores``
+    and one row per test year that has earlier rows to ``output/backtest``.
+    """
+    current = current_incidents(spark, root, _SOURCE_COLUMNS)
+    dated = drop_incomplete(prepare_incidents(current)).withColumn("occurred_year", F.year(occurrence_time("date_text")))
+    rows = in_fixed_order(sample_by_key(dated, "incident_id", options.fraction, options.seed).select(
+        "incident_id", "primary_type", "domestic_str", "hour", "district", "label", "occurred_year"))
+    latest = [r[0] for r in rows.select("occurred_year").distinct().orderBy(F.desc("occurred_year")).limit(years + 1).collect()]
+    tested = latest[:years] if len(latest) > years else latest[:-1]
+    for year in tested:
+        train = rows.where(F.col("occurred_year") < year)
+        features = fit_features(train)
+        bins = max(DEFAULT_MAX_BINS, largest_dictionary(features))
+        fitted = fit_model(options.learners[0], features.transform(train), bins, options.seed)
+        scores = predict(fitted.model, features.transform(rows.where(F.col("occurred_year") == year)))
+        scores.write.parquet(f"{output}/scores/test_year={year}")
+        log.info("year %d scored by a model of the years before", year)
+    per_year = rows.groupBy("occurred_year").agg(F.count(F.lit(1)).alias("test_rows"))
+    before = Window.orderBy("occurred_year").rowsBetween(Window.unboundedPreceding, -1)
+    board = per_year.withColumn("train_rows", F.sum("test_rows").over(before)).where(F.col("occurred_year").isin(tested))
+    board = board.withColumnRenamed("occurred_year", "test_year")
+    if tested:
+        scored = spark.read.schema("label int, raw_score double, prediction double, test_year int").parquet(f"{output}/scores")
+        confusion = ev.classification_metrics(ev.confusion_counts(scored, ["test_year"])).select("test_year", "accuracy")
+        aucs = ev.roc_auc(scored, ["test_year"]).withColumnRenamed("rows", "scored_rows")
+        board = board.join(aucs, "test_year", "left").join(confusion, "test_year", "left")
+    else:
+        board = board.selectExpr("*", "0L AS scored_rows", "CAST(NULL AS double) AS auc", "CAST(NULL AS double) AS accuracy")
+    board.select(
+        "test_year", "train_rows", "test_rows", F.coalesce("scored_rows", F.lit(0)).cast("bigint").alias("scored_rows"), "auc", "accuracy",
+    ).write.parquet(f"{output}/backtest")
+    return spark.read.parquet(f"{output}/backtest")
+
+
+def arrest_model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well forests of past years predict each of the five latest years."""
+    return run_backtest_job(spark, root, scratch_path(spark, "backtest"))

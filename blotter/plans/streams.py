@@ -14,7 +14,8 @@ from blotter.operators.current_table import read_current
 from blotter.plans.prediction import run_comparison_job
 from blotter.session import scratch_path
 from blotter.sources.schemas import INCIDENT_COLUMNS
-from blotter.sources.tables import table_path
+from blotter.sources.tables import read_beats, table_path
+from blotter.streaming.flags import read_flags, start_flag_stream
 from blotter.streaming.revisions import (
     live_category_counts,
     live_district_rates,
@@ -68,3 +69,10 @@ def stream_score_incidents(spark: SparkSession, root: str) -> DataFrame:
         start_scoring_stream(stream, model, result.best_name, f"{base}/scores", f"{base}/checkpoint")
     )
     return latest_scores(spark, f"{base}/scores")
+
+
+def stream_district_beat_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Flags of arriving versions whose district disagrees with their beat."""
+    base = scratch_path(spark, "stream_flags")
+    run_to_end(start_flag_stream(_arrivals(spark, root), read_beats(spark, root), f"{base}/flags", f"{base}/checkpoint"))
+    return read_flags(spark, f"{base}/flags")

@@ -16,10 +16,15 @@ _NULL_MARKER = "\u0000"
 _NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a CSV folder with a header."""
+# A field may hold line breaks, so one task reads a whole file; this keeps files small.
+FILE_ROWS = 500_000
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", file_rows: int = FILE_ROWS) -> None:
+    """Write ``df`` as a CSV folder with a header, ``file_rows`` rows at most in each file."""
     (
         df.write.mode(mode)
+        .option("maxRecordsPerFile", file_rows)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -12,10 +12,11 @@ per row, so the parser runs without any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import occurrence_time
+from blotter.operators.lookups import bounded_broadcast
 from blotter.sources.schemas import EXPORT_HEADER, INCIDENT_COLUMNS
 
 HEADER_LINE = ",".join(EXPORT_HEADER)
@@ -34,19 +35,24 @@ _BOOL_COLUMNS = {"arrest", "domestic"}
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw export files as (file_name, line_no, line), line numbers from 1.
 
-    Each file is read whole and split at newlines, so line numbers are exact;
-    a carriage return before the newline stays in the line.
+    A large file is read in blocks by many tasks.  Rows count up within a block,
+    and the line counts of the blocks before it give the number of its first
+    line.  Lines end at a newline only; a carriage return stays in the line.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-        F.col("value"),
+    rows = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
     )
-    lines = files.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "line"),
-    )
-    return lines.select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    blocks = rows.groupBy("file_path", "block").agg(F.min("row").alias("first_row"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(
+        "file_path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first_row") + 1).alias("shift"))
+    return rows.join(bounded_broadcast(starts), ["file_path", "block"]).select(
+        F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
+        (F.col("row") + F.col("shift")).alias("line_no"),
+        "line",
     )
 
 
@@ -142,9 +148,7 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
 
 def good_lines(classified: DataFrame) -> DataFrame:
     """Typed incident rows of the good lines, with file_name and line_no."""
-    return classified.where(F.col("status") == "good").select(
-        *INCIDENT_COLUMNS, "file_name", "line_no"
-    )
+    return classified.where(F.col("status") == "good").select(*INCIDENT_COLUMNS, "file_name", "line_no")
 
 
 def bad_lines(classified: DataFrame) -> DataFrame:

@@ -27,6 +27,10 @@ MODEL_SCORES_DDL = (
     "run_id string, model string, incident_id bigint, label int, raw_score double, "
     "probability double, prediction double, scored_at timestamp_ntz"
 )
+TRAINING_ROWS_DDL = (
+    "run_id string, incident_id bigint, primary_type string, domestic_str string, "
+    "label int, trained_at timestamp_ntz"
+)
 
 _TYPES = {
     "bigint": T.LongType(),
@@ -52,6 +56,7 @@ EXPORT_LINES_SCHEMA = schema_from_ddl(EXPORT_LINES_DDL)
 IUCR_CODES_SCHEMA = schema_from_ddl(IUCR_CODES_DDL)
 BEATS_SCHEMA = schema_from_ddl(BEATS_DDL)
 MODEL_SCORES_SCHEMA = schema_from_ddl(MODEL_SCORES_DDL)
+TRAINING_ROWS_SCHEMA = schema_from_ddl(TRAINING_ROWS_DDL)
 
 INCIDENT_COLUMNS = [f.name for f in INCIDENTS_SCHEMA.fields]
 
@@ -65,8 +70,10 @@ EXPORT_HEADER = [
 
 SCHEMAS = {
     "incidents": INCIDENTS_SCHEMA,
+    "current_incidents": INCIDENTS_SCHEMA,
     "export_lines": EXPORT_LINES_SCHEMA,
     "iucr_codes": IUCR_CODES_SCHEMA,
     "beats": BEATS_SCHEMA,
     "model_scores": MODEL_SCORES_SCHEMA,
+    "training_rows": TRAINING_ROWS_SCHEMA,
 }

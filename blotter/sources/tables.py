@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sources.schemas import SCHEMAS
@@ -25,6 +26,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def find_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Table ``name`` of the folder ``root``, or None where the folder has no such table."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_incidents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "incidents")
 
@@ -43,3 +54,7 @@ def read_model_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "export_lines")
+
+
+def read_training_rows(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "training_rows")

@@ -5,7 +5,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions import occurrence_time
+from blotter.operators.prepare import drop_incomplete, prepare_incidents
+from blotter.operators.versions import latest_versions
 from blotter.plans import prediction as P
+from tests.helpers import data_root
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +81,54 @@ def test_sampled_estimate_within_bounds(spark, sf001):
     sd = (n * 0.05 * 0.95) ** 0.5
     assert abs(est.sample_rows - 0.05 * n) <= 4 * sd
     assert abs(est.estimate - mean) <= 4 * est.std_error
+
+
+def test_scores_do_not_depend_on_shuffle_settings(spark, sf001):
+    """The same models come out with other partitions, and no cached table stays behind."""
+    settings = {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    jobs = (P.forest_arrest_model, P.gbt_arrest_model)
+    usual = [{r.incident_id: r.probability for r in job(spark, sf001).collect()} for job in jobs]
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        others = [{r.incident_id: r.probability for r in job(spark, sf001).collect()} for job in jobs]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    for one, other in zip(usual, others):
+        assert one == pytest.approx(other, abs=1e-9)
+
+
+def test_tree_models_rank_well(spark):
+    """On enough held-out rows, trees reach an AUC of 0.75 and the level of logistic regression."""
+    aucs = {r.model: (r.auc, r.scored_rows) for r in P.arrest_model_comparison(spark, data_root("sf0.1")).collect()}
+    assert aucs["gbt"][1] >= 1000
+    for name in ("random_forest", "gbt"):
+        assert aucs[name][0] >= max(0.75, aucs["logistic_regression"][0] - 0.02)
+
+
+def test_options_choose_learners_and_sample(spark, sf001):
+    options = P.Options(fraction=0.2, seed=7, learners=("random_forest",))
+    result = P.run_comparison_job(spark, sf001, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/job", options)
+    row, = result.board.collect()
+    assert row.model == result.best_name == "random_forest" and row.best
+    assert row.train_rows + row.test_rows == P.incident_sample(spark, sf001, options).count()
+
+
+def test_backtest_counts_and_quality(spark, sf001):
+    rows = {r.test_year: r for r in P.arrest_model_backtest(spark, sf001).collect()}
+    clean = latest_versions(spark.read.parquet(f"{sf001}/incidents.parquet"))
+    usable = drop_incomplete(prepare_incidents(clean)).withColumn("y", F.year(occurrence_time("date_text")))
+    by_year = {}
+    for r in usable.select("y", "primary_type", "domestic_str").collect():
+        by_year.setdefault(r.y, []).append((r.primary_type, r.domestic_str))
+    assert sorted(rows) == sorted(by_year)[-5:]
+    for year, row in rows.items():
+        past = [v for y, values in by_year.items() if y < year for v in values]
+        known = [{v[i] for v in past} for i in (0, 1)]
+        scored = sum(a in known[0] and b in known[1] for a, b in by_year[year])
+        assert (row.train_rows, row.test_rows, row.scored_rows) == (len(past), len(by_year[year]), scored)
+        assert 0 <= row.accuracy <= 1
+        if row.scored_rows >= 1000:
+            assert row.auc >= 0.75

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from blotter.operators.current_table import read_current, upsert_versions
 from blotter.operators.versions import latest_versions
+from blotter.plans.quality import district_beat_mismatch
 from blotter.sources.schemas import INCIDENT_COLUMNS
+from blotter.streaming.flags import district_flags, read_flags, start_flag_stream
 from blotter.streaming.revisions import live_category_counts, live_district_rates, read_changes, start_change_stream
 from blotter.streaming.sources import incident_stream, run_to_end
 from blotter.streaming.upsert import start_current_table_stream
@@ -117,3 +119,23 @@ def test_empty_and_cut_off_tables(spark, sf0001):
     os.makedirs(f"{table}/_temporary/0")
     upsert_versions(spark, raw, table)
     assert read_current(spark, table, INCIDENT_COLUMNS).count() == latest_versions(raw).count()
+
+
+def test_flags_come_once_in_any_order_and_after_restarts(spark, sf001):
+    beats = spark.read.parquet(f"{sf001}/beats.parquet")
+    raw = spark.read.parquet(f"{sf001}/incidents.parquet")
+    expected = _rows(district_flags(raw.distinct(), beats))
+    paths = _split_files(sf001)
+    for order in (paths, paths[::-1]):
+        inbox, base = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+        for count in (1, 3, PARTS):
+            _feed(order, count, inbox)
+            if count == PARTS:  # the first file arrives once more, under another name
+                os.link(order[0], os.path.join(inbox, "copy.parquet"))
+            stream = incident_stream(spark, inbox, max_files_per_trigger=1)
+            run_to_end(start_flag_stream(stream, beats, f"{base}/flags", f"{base}/ck"))
+        assert _rows(read_flags(spark, f"{base}/flags")) == expected
+    latest = latest_versions(raw).select("incident_id", "updated_on")
+    now = read_flags(spark, f"{base}/flags").join(latest, ["incident_id", "updated_on"])
+    columns = ["incident_id", "beat", "district", "beat_district"]
+    assert _rows(now.select(columns)) == _rows(district_beat_mismatch(spark, sf001).select(columns))
