@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.prefilter import marked, matchable
 from blotter.llm.storage import written
 
 MEAN_LINES = 3
@@ -131,7 +132,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     asked = written(asked, "line-passages")
     wanted = asked.select("first_id", "first_at", "n").distinct().groupBy(F.col("first_id").alias("doc_id")).agg(
         F.collect_list(F.struct("first_at", "n")).alias("wanted"))
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select(
+    sources = matchable(docs.select("doc_id", "text"), "doc_id", asked.select("first_id"))
+    texts = sources.join(wanted, "doc_id").select(
         F.col("doc_id").alias("first_id"),
         F.inline(_bound(_lines(F.col("text")), lambda lines: F.transform("wanted", lambda w: F.struct(
             w["first_at"].alias("first_at"), w["n"].alias("n"), _passage(lines, w["first_at"], w["n"]).alias("passage"))))))
@@ -144,10 +146,11 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` (unique) and ``text``; other columns stay.  Lines
     go only if their bytes equal those of the first occurrence, and
     ``removed_chunks`` counts the gaps they leave.  A null text becomes empty,
-    and so does a text of which only blank lines are left.
+    and so does a text of which only blank lines are left.  Very long texts are
+    worked on whole.  Documents without repeated passages are not shuffled.
     """
-    repeats = repeated_passages(docs).groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("at", "n", "passage"))).alias("_repeats"))
+    repeats = written(repeated_passages(docs).groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("at", "n", "passage"))).alias("repeats")), "line-repeats")
 
     def end(gone: Column, i: Column) -> Column:
         return F.coalesce(F.get(gone, i)["at"] + F.get(gone, i)["n"], F.lit(0))
@@ -159,14 +162,19 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
         return F.struct(F.array_join(F.flatten(kept), "\n").alias("text"), F.size(gaps).alias("gaps"))
 
     def compared(lines: Column) -> Column:
-        same = F.filter("_repeats", lambda r: _passage(lines, r["at"], r["n"]) == r["passage"])
+        same = F.filter("repeats", lambda r: _passage(lines, r["at"], r["n"]) == r["passage"])
         return _bound(F.transform(same, lambda r: F.struct(r["at"].alias("at"), r["n"].alias("n"))), lambda gone: cut(lines, gone))
 
-    joined = docs.join(repeats, "doc_id", "left")
-    cleaned = joined.withColumn("_cut", F.when(F.col("_repeats").isNotNull(), _bound(_lines(F.col("text")), compared)))
-    left = F.when(F.col("_cut.gaps") > 0, F.when(F.col("_cut.text").rlike(r"\S"), F.col("_cut.text")).otherwise(""))
-    text = F.coalesce(left, F.col("text"), F.lit(""))
-    return cleaned.select(
-        *(text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "removed_chunks"),
-        F.coalesce("_cut.gaps", F.lit(0)).alias("removed_chunks"),
+    rows = marked(docs.select(F.struct("*").alias("row")), F.col("row.doc_id"), repeats.select("doc_id"), "repeating")
+    text = F.coalesce("row.text", F.lit(""))
+    cleaned = rows.where("repeating").join(repeats, F.col("row.doc_id") == F.col("doc_id"), "left").select(
+        "row", F.when(F.col("repeats").isNotNull(), _bound(_lines(text), compared)).alias("cut"))
+    left = F.when(F.col("cut.gaps") > 0, F.when(F.col("cut.text").rlike(r"\S"), F.col("cut.text")).otherwise(""))
+    parts = (
+        cleaned.select("row", F.coalesce(left, text).alias("text"), F.coalesce("cut.gaps", F.lit(0)).alias("gaps")),
+        rows.where("not repeating").select("row", text.alias("text"), F.lit(0).alias("gaps")),
+    )
+    return parts[0].union(parts[1]).select(
+        *((F.col("text") if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns if c != "removed_chunks"),
+        F.col("gaps").alias("removed_chunks"),
     )
