@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from blotter.llm.arrow import by_size, text_buffer
 from blotter.llm.components import connected_components
 from blotter.llm.hashing import MULTIPLIER, mixed, shingle_sets, space_kinds, word_hashes
+from blotter.llm.prefilter import matchable
 from blotter.llm.storage import written
 
 COMMON_SHINGLES = 1 << 18
@@ -185,7 +186,8 @@ def open_groups(docs: DataFrame, members: DataFrame, visitors: DataFrame, size:
         "doc_id", "home", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parties", F.lit(1)) - 1)).alias("party"))
     seats = hosts.unionByName(invited)
     busy = seats.groupBy("home", "party").agg(F.count("*").alias("seats")).where("seats > 1").select("home", "party")
-    seated = docs.select("doc_id", "text").join(seats.join(busy, ["home", "party"]), "doc_id")
+    seats = written(seats.join(busy, ["home", "party"]), "shingle-seats")
+    seated = matchable(docs.select("doc_id", "text"), "doc_id", seats.select("doc_id")).join(seats, "doc_id")
 
     def link(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
