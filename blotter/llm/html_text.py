@@ -14,6 +14,8 @@ teaser and does not count.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -46,13 +48,16 @@ SELF_CLOSING = {
     "th": ("td th", frozenset(("tr", "table"))),
     "option": ("option", frozenset(("select",))),
 }
+P_STOPS = frozenset(("table", "td", "th", "button"))
 SIDE_NAMES = re.compile(
-    r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|widget|comments?|disqus|"
+    r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|comments?|disqus|"
     r"respon(?:d|ses)|repl(?:y|ies)|reader-?comments|notices?|cookies?|consent|gdpr|newsletter|"
     r"subscri\w+|sign-?up|log-?in|share|sharing|social|related|recommend\w*|breadcrumbs?|menu|"
     r"nav\w*|foot(?:er)?|header|masthead|toolbar|pagination|pager|popup|modal|skip-?link)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# Page builders wrap side boxes in widgets, and some of them every paragraph too.
+BOX_NAMES = re.compile(r"(?:^|[\s_-])widget(?=$|[\s_-])", re.IGNORECASE)
 SIDE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
@@ -62,18 +67,22 @@ PROSE_CHARS = 80
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "score", "points", "chars", "linked", "aside", "doubtful")
+    __slots__ = ("tag", "parent", "score", "points", "chars", "linked", "aside", "doubtful", "box", "boxed", "out", "open_p")
 
-    def __init__(self, tag: str, parent: _Element | None, aside: bool, doubtful: bool = False) -> None:
-        self.tag, self.parent, self.aside, self.doubtful = tag, parent, aside, doubtful
+    def __init__(self, tag: str, parent: _Element | None, aside: bool, doubtful: bool = False, box: bool = False) -> None:
+        self.tag, self.parent, self.aside, self.doubtful, self.box = tag, parent, aside, doubtful, box
         self.score = self.points = 0.0
         self.chars = self.linked = 0
+        self.boxed = parent is not None and (parent.box or parent.boxed)
+        self.out = False
+        self.open_p = self if tag == "p" else None if parent is None or tag in P_STOPS else parent.open_p
 
-    def inside(self, other: _Element) -> bool:
+    def around(self) -> Iterator[_Element]:
+        """This element and all around it, from the inside out."""
         node: _Element | None = self
-        while node is not None and node is not other:
+        while node is not None:
+            yield node
             node = node.parent
-        return node is other
 
     def density(self) -> float:
         """Share of the text that is not inside links."""
@@ -86,6 +95,8 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Element("", None, False)
+        self.elements = [self.root]
+        self.open: Counter[str] = Counter()
         self.blocks: list[tuple[_Element, str]] = []
         self.links: list[int] = []
         self.articles: dict[str, tuple[_Element, int]] = {}
@@ -104,51 +115,76 @@ class _Page(HTMLParser):
             self.blocks.append((self.at, block))
             self.links.append(min(linked, len(block)))
 
+    def leave_out(self, article: _Element | None) -> None:
+        """Mark side matter, from the outside in.
+
+        What only looks like it stays if it wraps the article or, on a page
+        without one, most of the points.  Boxes count as side matter unless most
+        of the text stands in boxes.
+        """
+        wrappers = {id(node) for node in article.around()} if article else ()
+        boxed = 0.0
+        for node in self.elements:
+            up = node.parent
+            wraps = id(node) in wrappers if article else 2 * node.points > self.root.points
+            node.out = (up is not None and up.out) or (node.doubtful and not wraps)
+            if node.box and not node.out and not node.boxed:
+                boxed += node.points
+        if 2 * boxed <= (article or self.root).points:
+            for node in self.elements:
+                wraps = id(node) in wrappers if article else 2 * node.points > self.root.points
+                node.out = node.out or (node.parent is not None and node.parent.out) or (node.box and not wraps)
+
     def score_blocks(self) -> None:
         """Drop the blocks of side matter; the others hand their points to the elements around them."""
         found = [(place, block, linked, 1 + block.count(",") + min(len(block) / 100, 3))
                  for (place, block), linked in zip(self.blocks, self.links)]
         for place, _, _, points in found:
-            node: _Element | None = place
-            while node is not None:
-                node.points += points
-                node = node.parent
+            place.points += points
+        for node in reversed(self.elements[1:]):
+            node.parent.points += node.points
         article, before = self.articles.get("main") or self.articles.get("article") or (None, 0)
-
-        def left_out(node: _Element | None) -> bool:
-            while node is not None:
-                if node.doubtful and not (article.inside(node) if article else 2 * node.points > self.root.points):
-                    return True
-                node = node.parent
-            return False
-
-        if article and article.tag == "article" and sum(f[3] for f in found[:before] if not left_out(f[0])) > article.points:
-            article = None
+        self.leave_out(article)
+        if article and article.tag == "article" and sum(f[3] for f in found[:before] if not f[0].out) > article.points:
+            self.leave_out(None)
         self.blocks = []
         for place, block, linked, points in found:
-            if left_out(place):
+            if place.out:
                 continue
             self.blocks.append((place, block))
-            node = place
-            if node.tag == "p":
-                node.chars += len(block)
-                node.linked += linked
-                node = node.parent
-            while node is not None:
-                node.score += points
-                node.chars += len(block)
-                node.linked += linked
-                points /= 2
-                node = node.parent
+            place.chars += len(block)
+            place.linked += linked
+            scored = place.parent if place.tag == "p" and place.parent is not None else place
+            scored.score += points
+        for node in reversed(self.elements[1:]):
+            node.parent.score += node.score / 2
+            node.parent.chars += node.chars
+            node.parent.linked += node.linked
+
+    def close_inside(self, node: _Element) -> None:
+        """Close ``node`` and all that is open inside it."""
+        while self.at is not node:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
+        self.open[node.tag] -= 1
+        self.at = node.parent
 
     def leave(self, tags: str, stops: frozenset[str]) -> None:
         """Close the nearest open element of ``tags`` that lies below ``stops``."""
-        names, node = tags.split(), self.at
-        while node.parent is not None and node.tag not in stops:
+        names = tags.split()
+        if not any(self.open[name] for name in names):
+            return
+        for node in self.at.around():
+            if node.parent is None or node.tag in stops:
+                return
             if node.tag in names:
-                self.at = node.parent
+                self.close_inside(node)
                 return
-            node = node.parent
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Pass over ``<![...>``, whatever it holds, as browsers do."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
@@ -161,21 +197,22 @@ class _Page(HTMLParser):
         self.in_link = False
         if tag in VOID:
             return
-        if tag in PARAGRAPH_ENDS:
-            self.leave("p", frozenset(("table", "td", "th", "button")))
+        if tag in PARAGRAPH_ENDS and self.at.open_p is not None:
+            self.close_inside(self.at.open_p)
         if tag in SELF_CLOSING:
             self.leave(*SELF_CLOSING[tag])
         aside = self.at.aside or tag in SKIPPED
-        doubtful = tag == "form"
+        doubtful, box = tag == "form", False
         if attrs and not aside and tag not in ("html", "body", *ARTICLE_TAGS):
             named = dict(attrs)
             role = (named.get("role") or "").lower()
             aside = "hidden" in named or (named.get("aria-hidden") or "").lower() == "true" or role in SIDE_ROLES
-            doubtful = (
-                doubtful or role == "form"
-                or bool(SIDE_NAMES.search(f"{named.get('class') or ''} {named.get('id') or ''}"))
-            )
-        self.at = _Element(tag, self.at, aside, doubtful)
+            names = f"{named.get('class') or ''} {named.get('id') or ''}"
+            doubtful = doubtful or role == "form" or bool(SIDE_NAMES.search(names))
+            box = bool(BOX_NAMES.search(names))
+        self.at = _Element(tag, self.at, aside, doubtful, box)
+        self.elements.append(self.at)
+        self.open[tag] += 1
         if tag in ARTICLE_TAGS and not aside:
             self.articles.setdefault(tag, (self.at, len(self.blocks)))
 
@@ -187,12 +224,7 @@ class _Page(HTMLParser):
             self.in_link = self.in_link and tag != "a"
             return
         self.end_block()
-        node = self.at
-        while node.parent is not None:
-            if node.tag == tag:
-                self.at = node.parent
-                return
-            node = node.parent
+        self.leave(tag, frozenset())
 
     def handle_data(self, data: str) -> None:
         if not self.at.aside:
@@ -210,39 +242,35 @@ def main_text(html: str) -> str:
     page.score_blocks()
     if not page.blocks:
         return ""
-    candidates = {}
-    for place, _ in page.blocks:
-        node = place.parent if place.tag == "p" and place.parent is not None else place
-        while node is not None and id(node) not in candidates:
-            candidates[id(node)] = node
-            node = node.parent
-    best = max(candidates.values(), key=lambda n: n.score * n.density())
-    node = best
-    while node is not None and node.tag not in ARTICLE_TAGS:
-        node = node.parent
-    best = node or best
-    kept, bar = [best], SIBLING_SHARE * best.score * best.density()
-
-    def joins(place: _Element, block: str) -> bool:
-        if any(place.inside(k) for k in kept):
+    filled = [node for node in page.elements if node.chars and (node.tag != "p" or node.parent is None)]
+    best = max(filled, key=lambda n: n.score * n.density())
+    best = next((node for node in best.around() if node.tag in ARTICLE_TAGS), best)
+    bar = SIBLING_SHARE * best.score * best.density()
+
+    def joins(node: _Element) -> bool:
+        """Whether a sibling of the best element belongs to the article."""
+        if node is best:
             return True
-        node = place
-        while node.parent is not None and node.parent is not best.parent:
-            node = node.parent
-        if best.parent is None or node.parent is not best.parent or best.tag in ARTICLE_TAGS:
+        if best.parent is None or best.tag in ARTICLE_TAGS:
             return False
         prose = node.tag == "p" and node.chars >= PROSE_CHARS and node.density() > 0.75
         heading = node.tag in ("h1", "h2") and node.density() > 0.75
         return prose or heading or node.score * node.density() >= bar
 
-    return " ".join(block for place, block in page.blocks if joins(place, block))
+    kept: set[int] = set()
+    for node in page.elements:
+        beside = node is best or (node.parent is not None and node.parent is best.parent)
+        if id(node.parent) in kept or (beside and joins(node)):
+            kept.add(id(node))
+    return " ".join(block for place, block in page.blocks if id(place) in kept)
 
 
 def extract_text(df: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
     """``df`` with ``output``: the main text of the page in column ``html``.
 
     White space inside a block becomes one space and blocks are joined by one.
-    A null or empty page, or one without an article, gives an empty text.
+    A null or empty page, or one without an article, gives an empty text.  Time
+    grows with the length of a page, however deep or broken its markup is.
     """
 
     def compute(pages: pa.Array) -> list[pa.Array]:
