@@ -9,6 +9,7 @@ of all words.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from blotter.llm.storage import written
 
+log = logging.getLogger(__name__)
+
 TOPICS = {
     "licence": r"Licen[sc]e|Copyright",
     "contact": r"@|\+\d",
@@ -41,15 +44,22 @@ def topic_of(text: Column, rules: Mapping[str, str] = TOPICS) -> Column:
 
 
 def with_cells(docs: DataFrame, rules: Mapping[str, str] = TOPICS) -> DataFrame:
-    """``docs`` with ``_source``, ``_lang``, ``_topic`` and ``_words``; nulls count as ''."""
+    """``doc_id``, all columns as ``row``, and ``_source``, ``_lang``, ``_topic`` and ``_words``.
+
+    Nulls count as ''.  A column ``topic`` is taken as it is; without one, the
+    ``rules`` tell the topic from the text.
+    """
+    given = next((c for c in docs.columns if c.lower() == "topic"), None)
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.length(text) - F.length(F.translate(text, " \n\t", "")) + F.when(text != "", 1).otherwise(0)
-    return docs.withColumns({
-        "_source": F.coalesce(F.col("source"), F.lit("")),
-        "_lang": F.coalesce(F.col("lang"), F.lit("")),
-        "_topic": topic_of(text, rules),
-        "_words": words.cast("double"),
-    })
+    return docs.select(
+        "doc_id",
+        F.struct("*").alias("row"),
+        F.coalesce(F.col("source"), F.lit("")).alias("_source"),
+        F.coalesce(F.col("lang"), F.lit("")).alias("_lang"),
+        (F.coalesce(F.col(given).cast("string"), F.lit("")) if given else topic_of(text, rules)).alias("_topic"),
+        words.cast("double").alias("_words"),
+    )
 
 
 def tempered_targets(cells: DataFrame, tempers: Mapping[str, float] = TEMPERS) -> dict[str, DataFrame]:
@@ -68,8 +78,10 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     """``cells`` with ``_fitted``: word counts that meet the target shares.
 
     Values without a target get nothing, and targets without words are left
-    out.  Fitting stops when all totals are within ``TOLERANCE`` of their
-    targets, or after ``ROUNDS * MOST_PASSES`` rounds where none can fit.
+    out.  Fitting stops when the totals of every dimension are within
+    ``TOLERANCE`` of their targets.  Where the cells cannot meet them all, it
+    ends after ``ROUNDS * MOST_PASSES`` rounds with a warning that says how far
+    off the worst total is.
     """
     fitted = cells.where("_words > 0").withColumn("_fitted", F.col("_words"))
     for name, shares in targets.items():
@@ -85,10 +97,12 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
         for name in [*targets] * ROUNDS:
             fitted = fitted.withColumn("_fitted", F.col("_fitted") / excess(name))
         fitted = written(fitted, "mixing")
-        first = next(iter(targets))
-        worst = fitted.select(F.abs(excess(first) - 1).alias("off")).agg(F.max("off")).first()[0]
-        if worst is None or worst < TOLERANCE:
+        off = fitted.select(*(F.abs(excess(name) - 1).alias(name) for name in targets)).agg(*(F.max(name) for name in targets)).first()
+        worst = max((x for x in off if x is not None), default=0.0)
+        if worst < TOLERANCE:
             break
+    else:
+        log.warning("the targets cannot all be met; the worst total is off by %.2g of its target", worst)
     return fitted.select(*cells.columns, "_fitted")
 
 
@@ -120,7 +134,8 @@ def mix(
     targets.  Its shares meet the targets except where a cell has too few
     words; such a cell is drawn whole.  A document without words has no share
     and is always drawn.  The draw depends on the document id only.  ``docs``
-    has ``doc_id``, ``text``, ``source`` and ``lang``; other columns stay.
+    has ``doc_id``, ``text``, ``source`` and ``lang``; other columns stay, except
+    ones named like the new columns.  Very long texts count with all their words.
     """
     known = with_cells(docs, rules)
     keys = ["_source", "_lang", "_topic"]
@@ -134,7 +149,7 @@ def mix(
     rate = F.when(F.col("_words") == 0, 1.0).otherwise(F.coalesce("_rate", F.lit(0.0)))
     added = ("topic", "words", "probability", "drawn")
     return known.join(rates, keys, "left").select(
-        *(c for c in docs.columns if c not in added),
+        *(F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in added),
         F.col("_topic").alias("topic"),
         F.col("_words").cast("long").alias("words"),
         rate.alias("probability"),
