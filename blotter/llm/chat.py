@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.llm.prefilter import free_name
+
 TURNS = "array<struct<role:string,text:string>>"
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -156,8 +158,10 @@ def _message_turns(items: Column, role: str, text: str) -> Column:
 
 
 def _item_paths(record: Column, name: str) -> Column:
-    keys = F.json_object_keys(F.get_json_object(record, f"$.{name}[0]"))
-    return F.transform(keys, lambda k: F.concat(F.lit(f"{name}[]."), k))
+    """Paths of the fields that any item of a list has."""
+    items = F.from_json(F.get_json_object(record, f"$.{name}"), "array<string>")
+    keys = F.flatten(F.transform(items, lambda item: F.coalesce(F.json_object_keys(item), F.array().cast("array<string>"))))
+    return F.transform(F.array_distinct(keys), lambda k: F.concat(F.lit(f"{name}[]."), k))
 
 
 def _record_paths(record: Column, layouts: Sequence[Layout]) -> Column:
@@ -175,10 +179,11 @@ def turns_of_records(df: DataFrame, record: str = "record", layouts: Sequence[La
     or fits no layout gets a null layout and null turns.
     """
     usable = [layout for layout in layouts if not layout.row]
-    found = df.withColumn("_paths", _record_paths(F.col(record), usable))
+    paths = free_name(df, "paths")
+    found = df.withColumn(paths, _record_paths(F.col(record), usable))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
     for layout in reversed(usable):
-        own = F.array_intersect("_paths", F.array(*map(F.lit, layout.paths)))
+        own = F.array_intersect(paths, F.array(*map(F.lit, layout.paths)))
         fits = F.sha2(F.array_join(F.array_sort(own), "\n"), 256) == fingerprint(layout.paths)
         if layout.messages:
             items, role, text = layout.messages
@@ -187,7 +192,7 @@ def turns_of_records(df: DataFrame, record: str = "record", layouts: Sequence[La
         else:
             made = _section_turns(layout, lambda n: F.get_json_object(record, f"$.{n}"))
         name, turns = F.when(fits, layout.name).otherwise(name), F.when(fits, made).otherwise(turns)
-    return found.withColumns({"layout": name, "turns": turns}).drop("_paths")
+    return found.withColumns({"layout": name, "turns": turns}).drop(paths)
 
 
 def format_turns(df: DataFrame, template: Template = Template(), learned: str = "assistant") -> DataFrame:

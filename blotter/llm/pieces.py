@@ -97,9 +97,12 @@ def _spans(model: bytes, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _all_spans(model: bytes, texts: list[str], ids: list[np.ndarray], joined: np.ndarray) -> list[np.ndarray]:
-    """Starts and ends of the pieces of all texts, end to end."""
+    """Starts and ends of the pieces of all texts, end to end.
+
+    A text that holds the mark for a space itself needs the normaliser's record.
+    """
     widths = _source_widths(model)
-    if widths is None or (_piece_widths(model)[joined] < 0).any():
+    if widths is None or any("\u2581" in t for t in texts) or (_piece_widths(model)[joined] < 0).any():
         spans = [_spans(model, t, i) for t, i in zip(texts, ids) if len(i)]
         return [np.concatenate([np.zeros(0, int), *(s[k] for s in spans)]) for k in (0, 1)]
     edges = np.append(0, np.cumsum(widths[joined]))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from blotter.llm.arrow import add_columns, by_size, text_buffer
 from blotter.llm.hashing import MULTIPLIER, mixed, punctuation_kinds, word_hashes
+from blotter.llm.prefilter import free_name
 from blotter.llm.storage import written
 
 BUCKETS = 1 << 16
@@ -131,9 +132,9 @@ def kth_largest(df: DataFrame, column: str, k: int, steps: int = 1000) -> float
     return low
 
 
-def _noisy(df: DataFrame, model: RatioModel) -> DataFrame:
-    weighed = add_log_weight(df, model, output="log_weight")
-    return weighed.withColumn("_noisy", F.col("log_weight") + gumbel_noise(F.col("doc_id")))
+def _noisy(df: DataFrame, model: RatioModel, weight: str = "log_weight", noisy: str = "_noisy") -> DataFrame:
+    weighed = add_log_weight(df, model, output=weight)
+    return weighed.withColumn(noisy, F.col(weight) + gumbel_noise(F.col("doc_id")))
 
 
 def _weigh(docs: DataFrame, model: RatioModel) -> tuple[DataFrame, float | None]:
@@ -163,4 +164,5 @@ def keep_sample(docs: DataFrame, model: RatioModel) -> DataFrame:
     Texts are weighed once more instead of moving between machines for a join.
     """
     _, least = _weigh(docs, model)
-    return _noisy(docs, model).where(F.col("_noisy") >= F.lit(least).cast("double")).select(docs.columns)
+    weight, noisy = free_name(docs, "log_weight"), free_name(docs, "noisy_weight")
+    return _noisy(docs, model, weight, noisy).where(F.col(noisy) >= F.lit(least).cast("double")).drop(weight, noisy)

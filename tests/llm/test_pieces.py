@@ -7,7 +7,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from blotter.llm.pieces import decode_pieces, default_model, encode_texts, encoding_digests
 
-TEXTS = ["", None, " two  spaces\tand tab ", "é😀 mixed ٣\n\nlines", "same", "same", "x" * 3000, "\u0000 <s> </s>", "ﬁne  Ｔext "]
+TEXTS = ["", None, " two  spaces\tand tab ", "é😀 mixed ٣\n\nlines", "same", "same", "x" * 3000, "\u0000 <s> </s>", "ﬁne  Ｔext ", "a \u2581 b\u2581c end"]
 
 
 @pytest.fixture(params=["spaces kept", "spaces trimmed"])
