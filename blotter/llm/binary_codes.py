@@ -29,7 +29,6 @@ QUERY_ROWS = 4_096
 CANDIDATES = 800
 LENGTH_STEP = 1.1
 SEED = 11
-BYTE_DISTANCE = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
 
 
 @dataclass(frozen=True)
@@ -84,26 +83,40 @@ class SubstringIndex:
     def __init__(self, codes: np.ndarray) -> None:
         self.codes = codes
         self.words = np.ascontiguousarray(codes).view(np.uint64)
-        self.near: dict[int, np.ndarray] = {}
+        self.near = [np.stack([self._rows_by_value(column) for column in codes.T])]
+        self.reach = 0
+
+    @staticmethod
+    def _rows_by_value(column: np.ndarray) -> np.ndarray:
+        """For each byte, a bitmap of the rows that have it."""
+        rows = np.zeros((256, len(column)), bool)
+        rows[column, np.arange(len(column))] = True
+        return np.packbits(rows, axis=1)
 
     def within(self, code: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows with some substring within ``reach`` bits, and their full distances."""
-        if reach not in self.near:
-            close = BYTE_DISTANCE <= reach
-            self.near[reach] = np.stack([np.packbits(close[:, column], axis=1) for column in self.codes.T])
+        while len(self.near) <= reach:
+            wider = self.near[-1].copy()
+            for bit in range(8):
+                wider |= self.near[-1][:, np.arange(256) ^ (1 << bit)]
+            self.near.append(wider)
         probed = np.bitwise_or.reduce(self.near[reach][np.arange(SUBSTRINGS), code], axis=0)
         rows = np.flatnonzero(np.unpackbits(probed, count=len(self.codes)))
         return rows, np.bitwise_count(self.words[rows] ^ code.view(np.uint64)).sum(axis=1, dtype=np.int64)
 
     def nearest(self, code: np.ndarray, wanted: int) -> np.ndarray:
-        """All rows within the smallest radius that holds ``wanted`` codes."""
+        """All rows within the smallest radius that holds ``wanted`` codes.
+
+        The search begins one step short of where the last one ended.
+        """
         if wanted >= len(self.codes):
             return np.arange(len(self.codes))
-        for reach in range(9):
+        for reach in range(max(0, self.reach - 1), 9):
             rows, distance = self.within(code, reach)
             sure = SUBSTRINGS * (reach + 1) - 1
             if np.count_nonzero(distance <= sure) >= wanted:
                 break
+        self.reach = reach
         return rows[distance <= np.partition(distance, wanted - 1)[wanted - 1]]
 
 
@@ -118,7 +131,7 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20, candidates: int | None = CANDIDATES) -> DataFrame:
     """The ``k`` vectors of ``base`` with the largest inner product for each query.
 
     Both tables have ``vec_id`` and ``embedding``.  A query's own id is no
@@ -126,13 +139,14 @@ def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20) -> Data
     finite or not of the most common length take no part.  The coder is learned
     on ``FIT_ROWS`` vectors, all vectors are indexed, in blocks of about
     ``BLOCK_ROWS`` whose lengths differ by a factor of ``LENGTH_STEP`` at most,
-    and every block meets all queries.  Returns ``query_id``, ``rank``,
-    ``vec_id`` and ``score``.
+    and every block meets all queries.  In each block, the real vectors of the
+    ``candidates`` nearest codes are compared; None compares all, which makes the
+    result exact.  Returns ``query_id``, ``rank``, ``vec_id`` and ``score``.
     """
     base, queries = (d.select("vec_id", "embedding").where(usable(F.col("embedding"))) for d in (base, queries))
     schema = "query_id long, vec_id long, score double"
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    width, = base.agg(F.mode(F.size("embedding"))).first()
+    width, = base.agg(F.mode(F.size("embedding"), deterministic=True)).first()
     if width is None:
         return base.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     base, queries = (d.where(F.size("embedding") == width) for d in (base, queries))
@@ -160,7 +174,7 @@ def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20) -> Data
         if len(own):
             index = SubstringIndex(coder.codes(rows))
             for query, vector, code in zip(ids[asks], vectors[asks], coder.codes(vectors[asks], queries=True)):
-                near = index.nearest(code, CANDIDATES + k)
+                near = index.nearest(code, len(own) if candidates is None else candidates + k)
                 near = near[own[near] != query]
                 scores = rows[near] @ vector
                 best = np.lexsort((own[near], -scores))[:k]
