@@ -23,8 +23,8 @@ from blotter.llm.hashing import MULTIPLIER, mixed, shingle_sets, space_kinds, wo
 from blotter.llm.prefilter import matchable
 from blotter.llm.storage import written
 
-COMMON_SHINGLES = 1 << 18
-COMMON_TIMES = 3
+COUNTERS = 1 << 20
+COUNTER_ROWS = 1 << 16
 ORDERS = mixed(np.arange(1, 11)) | np.uint64(1)
 GROUP_SHINGLES = 1_000_000
 
@@ -42,26 +42,28 @@ def _signatures(own: np.ndarray) -> np.ndarray:
     return mixed(least[::2] * np.uint64(MULTIPLIER) + least[1::2]).view(np.int64)
 
 
-def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent shingles in order, with counts, ``COMMON_SHINGLES`` at most.
+def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """About how many documents have a shingle, by ``shingle % COUNTERS``.
 
-    They only decide in which order shingles are looked at, so neither the
-    bound nor shingles missed here can change a result.
+    Shingles that share a counter are counted together.  The counts only decide
+    in which order shingles are looked at, so no result depends on them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for part in by_size(batch):
-                found, times = np.unique(np.concatenate(_sets(part.column("text"), size)), return_counts=True)
-                often = times >= COMMON_TIMES
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"])
+                for own in _sets(part.column("text"), size):
+                    np.add.at(total, own % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(total)
+        for low in range(0, len(used), COUNTER_ROWS):
+            slots = used[low : low + COUNTER_ROWS]
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["counter", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow()
-    shingles = top["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], top["n"].to_numpy()[order]
+    found = docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32)
 
 
 def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -70,7 +72,7 @@ def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     With ``n`` shingles, any set that is alike to ``percent`` shares one of the
     first ``n - ceil(n * percent / 100) + 1`` in any common order.
     """
-    common, times = common_shingles(docs, size)
+    counts = shingle_counts(docs, size)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,10 +81,7 @@ def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 for own in _sets(part.column("text"), size):
                     sizes.append(len(own))
                     digests.append(hashlib.md5(own.tobytes()).digest())
-                    frequency = np.zeros(len(own), np.int64)
-                    if len(common) and len(own):
-                        at = np.minimum(np.searchsorted(common, own), len(common) - 1)
-                        frequency = np.where(common[at] == own, times[at], 0)
+                    frequency = counts[own % np.uint64(COUNTERS)]
                     needed = len(own) + (-len(own) * percent // 100) + 1 if len(own) else 0
                     first.append(own[np.lexsort((own, frequency))[:needed]].view(np.int64))
                     signatures.append(_signatures(own) if len(own) else [])

@@ -219,3 +219,80 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert token_groups.near_duplicates(none).count() == line_chunks.drop_repeated_chunks(none).count() == mixing.mix(none).count() == 0
     assert lattice.score_texts(none.withColumn("learned", F.lit(True)), default_model()).count() == 0
+
+
+def test_fitting_meets_every_total(spark):
+    """Cells whose languages and topics go together, against plain proportional fitting."""
+    draw = np.random.default_rng(6)
+    words = draw.integers(1, 500, (3, 4, 3)).astype(float)
+    words[:, 0, 1:] = words[:, 1, 0] = 0.5
+    rows = [(f"s{i}", f"l{j}", f"t{k}", float(words[i, j, k])) for i, j, k in np.ndindex(words.shape)]
+    cells = spark.createDataFrame(rows, "_source string, _lang string, _topic string, _words double")
+    shares = {"source": [0.6, 0.3, 0.1], "lang": [0.1, 0.2, 0.3, 0.4], "topic": [0.5, 0.25, 0.25]}
+    targets = {name: spark.createDataFrame([(f"{name[0]}{i}", x) for i, x in enumerate(own)], "value string, share double")
+               for name, own in shares.items()}
+    fitted = {(r._source, r._lang, r._topic): r._fitted for r in mixing.rake(cells, targets).collect()}
+    plain = words.copy()
+    for _ in range(2000):
+        for axis, own in enumerate(shares.values()):
+            others = tuple(a for a in range(3) if a != axis)
+            plain *= (np.array(own) * words.sum() / plain.sum(axis=others)).reshape([-1 if a == axis else 1 for a in range(3)])
+    for i, j, k in np.ndindex(words.shape):
+        assert math.isclose(fitted[f"s{i}", f"l{j}", f"t{k}"], plain[i, j, k], rel_tol=5e-3, abs_tol=0.05)
+    for axis, (name, own) in enumerate(shares.items()):
+        for i, share in enumerate(own):
+            total = sum(v for key, v in fitted.items() if key[axis] == f"{name[0]}{i}")
+            assert math.isclose(total, share * words.sum(), rel_tol=1e-3)
+
+
+def test_given_topics_and_clashing_columns(spark):
+    rows = [(i, "some words here", "a", "en", f"topic {i % 2}", i) for i in range(10)] + [(10, None, None, None, None, None)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, Topic string, _words long"))
+    assert mixed.columns == ["doc_id", "text", "source", "lang", "_words", "topic", "words", "probability", "drawn"]
+    assert {(r.doc_id, r.topic, r._words, r.words) for r in mixed.collect()} == {
+        *((i, f"topic {i % 2}", i, 3) for i in range(10)), (10, "", None, 0)}
+
+
+def test_layout_is_known_by_all_messages(spark):
+    # A made-up record whose first message has no content.
+    record = '{"messages":[{"role":"user"},{"role":"assistant","content":"r"}]}'
+    row = chat.turns_of_records(spark.createDataFrame([(record, 5)], "record string, _paths int")).first()
+    assert row.layout == "messages" and [tuple(t) for t in row.turns] == [("user", ""), ("assistant", "r")] and row._paths == 5
+
+
+def test_turns_are_in_order(spark):
+    # Made-up turns, given out of order.
+    rows = [(1, 2, "user", "more"), (1, 0, "user", "hi"), (1, 1, "assistant", "yes?"), (2, None, None, None)]
+    got = {r.conv_id: r for r in chat.format_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    assert got[1].turns_sha256 == hashlib.sha256(b"user\nhi\nassistant\nyes?\nuser\nmore\n").hexdigest()
+    assert got[2].turns_sha256 == hashlib.sha256(b"\n\n").hexdigest() and got[2].loss_chars == 0
+
+
+def test_search_of_all_candidates_is_exact(spark):
+    data = np.random.default_rng(8).normal(size=(3000, 16))
+    base = spark.createDataFrame(pa.table({"vec_id": np.arange(len(data)), "embedding": list(data)}))
+    found = binary_codes.nearest_neighbours(base, base.where("vec_id % 300 = 0"), 7, candidates=None).collect()
+    for query in range(0, 3000, 300):
+        scores = data @ data[query]
+        scores[query] = -np.inf
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == np.argsort(-scores)[:7].tolist()
+
+
+def test_sample_leaves_columns_alone(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    model = resampling.fit_ratio(docs, labels)
+    marked = docs.withColumn("log_weight", F.lit("own"))
+    kept = resampling.keep_sample(marked, model)
+    assert kept.columns == marked.columns and kept.where("log_weight = 'own'").count() == kept.count()
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in resampling.resample(docs, model).where("kept").collect()}
+
+
+def test_shared_boilerplate_does_not_bring_documents_together(spark):
+    """Long made-up texts with one licence in common look at shingles of their own first."""
+    draw = np.random.default_rng(12)
+    licence = " ".join(f"licence{i}" for i in range(400))
+    rows = [(i, " ".join([*map(str, draw.integers(0, 1 << 40, 20_000)), licence])) for i in range(24)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(12)
+    looked_at = token_groups.describe_sets(docs, 5, 80).select(F.explode("rarest").alias("shingle"))
+    shared = looked_at.groupBy("shingle").count().where("count > 1")
+    assert looked_at.count() > 24 * 4_000 and shared.count() < 10
