@@ -111,9 +111,14 @@ def _all_spans(model: bytes, texts: list[str], ids: list[np.ndarray], joined: np
     return [np.maximum(edges[:-1] - before, 0), edges[1:] - before]
 
 
-def encode_texts(df: DataFrame, model_path: str, text: str = "text", output: str = "pieces") -> DataFrame:
+def encode_texts(
+    df: DataFrame, model_path: str, text: str = "text", output: str = "pieces", decoded: str | None = None
+) -> DataFrame:
     """``df`` with ``output``: struct of piece ids and their source byte spans.
 
+    With ``decoded``, a column of that name holds the text that the ids decode
+    to.  It is made in the same pass, so each task needs one Python worker only.
+
     Ids equal those of the tokenizer library for the whole text, without begin
     or end marks.  A null or empty text has no pieces.  The model (below 1 MB)
     reaches the tasks as part of their code.
@@ -128,9 +133,13 @@ def encode_texts(df: DataFrame, model_path: str, text: str = "text", output: str
         columns = [joined, *_all_spans(model, values, all_ids, joined)]
         bounds = pa.array(np.append(0, np.cumsum([len(i) for i in all_ids])), pa.int32())
         lists = [pa.ListArray.from_arrays(bounds, pa.array(c, pa.int32())) for c in columns]
-        return [pa.StructArray.from_arrays(lists, names=SPANS.names)]
+        made = [pa.StructArray.from_arrays(lists, names=SPANS.names)]
+        if decoded:
+            made.append(pa.array(_processor(model).decode([i.tolist() for i in all_ids], num_threads=1) if values else [], pa.string()))
+        return made
 
-    return add_columns(df, [text], T.StructType([T.StructField(output, SPANS)]), compute)
+    added = [T.StructField(output, SPANS), *([T.StructField(decoded, T.StringType())] if decoded else [])]
+    return add_columns(df, [text], T.StructType(added), compute)
 
 
 def decode_pieces(df: DataFrame, model_path: str, ids: str = "ids", output: str = "decoded") -> DataFrame:
@@ -150,9 +159,8 @@ def decode_pieces(df: DataFrame, model_path: str, ids: str = "ids", output: str
 
 def encoding_digests(docs: DataFrame, model_path: str) -> DataFrame:
     """Digest of each document's piece ids and of the text decoded from them."""
-    encoded = encode_texts(docs.select("doc_id", "text"), model_path)
-    decoded = decode_pieces(encoded.select("doc_id", F.col("pieces.ids").alias("ids")), model_path)
-    return decoded.select(
+    encoded = encode_texts(docs.select("doc_id", "text"), model_path, decoded="decoded")
+    return encoded.select("doc_id", "decoded", F.col("pieces.ids").alias("ids")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
