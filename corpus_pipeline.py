@@ -44,10 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Piece ids with their source spans, and whether they decode to the text."""
-    model = pieces.default_model()
-    encoded = pieces.encode_texts(docs.select("doc_id", "lang", "source", "text"), model)
-    decoded = pieces.decode_pieces(encoded.withColumn("ids", F.col("pieces.ids")), model)
-    return decoded.select(
+    encoded = pieces.encode_texts(
+        docs.select("doc_id", "lang", "source", "text"), pieces.default_model(), decoded="decoded")
+    return encoded.select(
         "doc_id", "lang", "source", "pieces", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
 
 
