@@ -191,3 +191,64 @@ def code_drift(
     return both.select(
         *keys, "previous_n", "n", "previous_share", "share", (F.col("share") - F.col("previous_share")).alias("share_change"),
         "previous_code", "code", (~F.col("code").eqNullSafe(F.col("previous_code"))).alias("stale"))
+
+
+def auc_differences(
+    pred: DataFrame,
+    run: str = "run_id",
+    model: str = "model",
+    key: str = "incident_id",
+    label: str = "label",
+    score: str = "raw_score",
+) -> DataFrame:
+    """AUC of every two models of a run on the rows both scored, and the standard error of the difference.
+
+    The error follows from each row's placement: for a positive the share of
+    negatives that score lower, for a negative the share of positives that score
+    higher, ties counting one half.  What varies is the gap between a row's two
+    placements, so models that err on the same rows have a small error.
+
+    Rows with equal label and scores are summed up first.  Placements come from
+    running totals over distinct scores, never from one task per pair of models.
+    """
+    group = [run, "model_a", "model_b"]
+    sides = [
+        pred.select(run, key, label, F.col(model).alias(f"model_{s}"), F.col(score).alias(f"score_{s}")) for s in "ab"
+    ]
+    both = sides[0].join(sides[1], [run, key, label]).where("model_a < model_b")
+    cells = both.groupBy(*group, label, "score_a", "score_b").agg(F.count(F.lit(1)).alias("n"))
+    positive = F.col(label) == 1
+
+    def total(value: Column, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, value)), F.lit(0))
+
+    scored = F.explode(F.array(*(F.struct(F.lit(s).alias("side"), F.col(f"score_{s}").alias("score")) for s in "ab")))
+    counts = cells.select(*group, label, "n", scored.alias("_scored")).groupBy(
+        *group, F.col("_scored.side").alias("side"), F.col("_scored.score").alias("score")
+    ).agg(total(F.col("n"), positive).alias("pos"), total(F.col("n"), ~positive).alias("neg"))
+    totals = cells.groupBy(*group).agg(total(F.col("n"), positive).alias("_p"), total(F.col("n"), ~positive).alias("_n"))
+    lower = F.try_divide(F.col("neg_before") + F.col("neg") / 2, F.col("_n"))
+    higher = 1 - F.try_divide(F.col("pos_before") + F.col("pos") / 2, F.col("_p"))
+    placed = preceding_sums(counts, [*group, "side"], "score", ["pos", "neg"]).join(totals, group).select(
+        *group, "side", "score", lower.alias("lower"), higher.alias("higher"))
+    for s in "ab":
+        side = placed.where(F.col("side") == s).select(
+            *group, F.col("score").alias(f"score_{s}"), F.col("lower").alias(f"_lower_{s}"), F.col("higher").alias(f"_higher_{s}"))
+        cells = cells.join(side, [*group, f"score_{s}"]).withColumn(
+            f"_place_{s}", F.when(positive, F.col(f"_lower_{s}")).otherwise(F.col(f"_higher_{s}")))
+    n, gap = F.col("n"), F.col("_place_a") - F.col("_place_b")
+
+    def spread(where: Column) -> Column:
+        """Sample variance of the gap over a class, divided by the size of the class."""
+        size, first, second = (F.sum(F.when(where, v)) for v in (n, n * gap, n * gap * gap))
+        return F.when(size >= 2, F.greatest(second - first * first / size, F.lit(0.0)) / (size - 1) / size)
+
+    def auc(place: str) -> Column:
+        return F.sum(F.when(positive, n * F.col(place))) / F.sum(F.when(positive, n))
+
+    return cells.groupBy(*group).agg(
+        F.sum("n").alias("rows"),
+        auc("_place_a").alias("auc_a"),
+        auc("_place_b").alias("auc_b"),
+        F.sqrt(spread(positive) + spread(~positive)).alias("standard_error"),
+    )

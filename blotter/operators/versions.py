@@ -122,3 +122,33 @@ def flag_revisions(
         F.col("_last").getField(order).alias(f"last_{order}"),
         F.col("versions"),
     )
+
+
+def restated_counts(
+    df: DataFrame, groups: Sequence[str], published_at: str, key: str = "incident_id", order: str = "updated_on"
+) -> DataFrame:
+    """Counts per group as published at a past time and as known now, with what moved them.
+
+    A key counts in the group of its latest version, and counted in that of its
+    latest version up to ``published_at``.  The difference is made up of keys
+    ``added`` since, ``moved_in`` from other groups and ``moved_out`` to them.
+
+    Keys that moved alike are summed up before they are dealt to groups, so the
+    last shuffle holds one row for each pair of groups.
+    """
+    group = F.struct(*groups)
+    published = F.when(F.col(order) <= F.lit(published_at).cast("timestamp_ntz"), F.col(order))
+    keys = df.groupBy(key).agg(F.max_by(group, published).alias("_old"), F.max_by(group, order).alias("_new"))
+    moves = keys.groupBy("_old", "_new").agg(F.count(F.lit(1)).alias("_keys"))
+    old, new = F.col("_old"), F.col("_new")
+    moved = old.isNotNull() & ~old.eqNullSafe(new)
+
+    def entry(at: Column, **counted: Column) -> Column:
+        return F.struct(at.alias("at"), *(F.when(c, F.col("_keys")).otherwise(0).alias(name) for name, c in counted.items()))
+
+    no, yes = F.lit(False), F.lit(True)
+    now = entry(new, published_n=no, n=yes, added=old.isNull(), moved_in=moved, moved_out=no)
+    then = entry(old, published_n=old.isNotNull(), n=no, added=no, moved_in=no, moved_out=moved)
+    dealt = moves.select(F.explode(F.array(now, then)).alias("_entry")).select("_entry.*").where("at is not null")
+    measures = ("published_n", "n", "added", "moved_in", "moved_out")
+    return dealt.groupBy("at").agg(*(F.sum(c).alias(c) for c in measures)).select("at.*", *measures)

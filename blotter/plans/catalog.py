@@ -62,6 +62,8 @@ ORACLE_JOBS = {
     "incident_history": ingest.incident_history,
     "preview_incidents": ingest.preview_incidents,
     "repeat_incident_series": analytics.repeat_incident_series,
+    "restated_category_counts": quality.restated_category_counts,
+    "model_auc_differences": evaluation.model_auc_differences,
     "score_calibration": evaluation.score_calibration,
     "matured_model_metrics": evaluation.matured_model_metrics,
     "category_index_drift": evaluation.category_index_drift,

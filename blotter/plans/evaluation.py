@@ -53,6 +53,11 @@ def best_model_by_auc(spark: SparkSession, root: str) -> DataFrame:
     return board.where(F.col("rank") == 1).select("run_id", "model", "auc")
 
 
+def model_auc_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Whether one model's AUC is really above another's: both AUCs on shared incidents, with the error of their difference."""
+    return ev.auc_differences(_scores(spark, root))
+
+
 def score_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Predicted arrest probability against the actual arrest rate, in ten buckets per run and model."""
     return ev.calibration(_scores(spark, root), GROUP)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from blotter.functions import delay_days, occurrence_time
 from blotter.operators.aggregates import rate_by_group
 from blotter.operators.lookups import lookup_join
-from blotter.operators.versions import flag_revisions
+from blotter.operators.versions import flag_revisions, restated_counts
 from blotter.plans.common import current_incidents
 from blotter.sources.tables import read_beats, read_incidents, read_iucr_codes
 
 DAYS_BEFORE_LATE = 365
+PUBLISHED_AT = "2026-01-01 00:00:00"
 
 
 def _timed(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
@@ -65,6 +66,11 @@ def arrest_flag_revisions(spark: SparkSession, root: str) -> DataFrame:
     return flag_revisions(raw)
 
 
+def restated_category_counts(spark: SparkSession, root: str, published_at: str = PUBLISHED_AT) -> DataFrame:
+    """Why yearly category counts differ from those published at ``published_at``."""
+    return restated_counts(read_incidents(spark, root), ["year", "primary_type"], published_at)
+
+
 def district_beat_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Current incidents whose recorded district differs from their beat's district."""
     current = current_incidents(spark, root, ["beat", "district"])
