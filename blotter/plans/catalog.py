@@ -62,6 +62,7 @@ ORACLE_JOBS = {
     "incident_history": ingest.incident_history,
     "preview_incidents": ingest.preview_incidents,
     "repeat_incident_series": analytics.repeat_incident_series,
+    "block_history_features": prediction.block_history_features,
     "restated_category_counts": quality.restated_category_counts,
     "model_auc_differences": evaluation.model_auc_differences,
     "score_calibration": evaluation.score_calibration,

@@ -26,6 +26,7 @@ from blotter.operators.features import (
     fit_features,
     largest_dictionary,
 )
+from blotter.operators.known_history import known_events
 from blotter.operators.models import (
     MODEL_NAMES,
     FittedModel,
@@ -346,3 +347,13 @@ def run_backtest_job(
 def arrest_model_backtest(spark: SparkSession, root: str) -> DataFrame:
     """How well forests of past years predict each of the five latest years."""
     return run_backtest_job(spark, root, scratch_path(spark, "backtest"))
+
+
+def block_history_features(spark: SparkSession, root: str, days: int = 365) -> DataFrame:
+    """Recent incidents and arrests that were known on an incident's block when it occurred."""
+    columns = ["district", "primary_type", "date_text", "arrest", "domestic", "block"]
+    clean = drop_incomplete(prepare_incidents(current_incidents(spark, root, columns)))
+    moments = clean.select("incident_id", "block", occurrence_time("date_text").alias("occurred_at"))
+    versions = read_incidents(spark, root).withColumn("occurred_at", occurrence_time("date_text"))
+    return known_events(moments, versions, days).select(
+        "incident_id", F.col("known_events").alias("known_incidents"), F.col("known_flagged").alias("known_arrests"))

@@ -79,3 +79,21 @@ def test_leaderboard_tie_keeps_listing_order(spark):
     df = spark.createDataFrame(rows, "run_id string, model string, label int, raw_score double, prediction double")
     board = {r.model: r.rank for r in ev.leaderboard(df).collect()}
     assert board == {"logistic_regression": 1, "random_forest": 2, "gbt": 3}
+
+
+def test_auc_differences_compare_shared_rows(spark):
+    # Made-up scores: ties, a row that only one model scored, and a run without negatives.
+    scores = {
+        ("r", "a"): {1: (1, 0.9), 2: (1, 0.5), 3: (0, 0.5), 4: (0, 0.1), 5: (1, 0.0)},
+        ("r", "b"): {1: (1, 0.2), 2: (1, 0.8), 3: (0, 0.3), 4: (0, 0.3)},
+        ("s", "a"): {1: (1, 0.9), 2: (1, 0.5)},
+        ("s", "b"): {1: (1, 0.9), 2: (1, 0.5)},
+    }
+    rows = [(*name, i, *scored) for name, by_id in scores.items() for i, scored in by_id.items()]
+    made = spark.createDataFrame(rows, "run_id string, model string, incident_id long, label int, raw_score double")
+    first, second = ev.auc_differences(made).orderBy("run_id").collect()
+    assert (first.model_a, first.model_b, first["rows"]) == ("a", "b", 4)
+    assert first.auc_a == pytest.approx(0.875) and first.auc_b == pytest.approx(0.5)
+    # Gaps of placements: 1 and -0.25 for the positives, 0.25 and 0.5 for the negatives.
+    assert first.standard_error == pytest.approx(((1.25**2 / 2) / 2 + (0.25**2 / 2) / 2) ** 0.5)
+    assert second["rows"] == 2 and second.auc_a is None and second.standard_error is None
