@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +38,23 @@ def feature_pipeline(categorical: Sequence[str] = CATEGORICAL) -> Pipeline:
     return Pipeline(stages=[*indexers, assembler])
 
 
-def fit_features(train: DataFrame) -> PipelineModel:
-    """Fit the dictionaries on training rows only."""
-    return feature_pipeline().fit(train)
+def fit_features(train: DataFrame, weight: str | None = None) -> PipelineModel:
+    """Fit the dictionaries on training rows only.
+
+    ``weight`` names the column with the number of rows that a row stands for.
+    Codes then go by these numbers, as ``StringIndexer`` only counts rows.
+    """
+    pipeline = feature_pipeline()
+    if weight is None:
+        return pipeline.fit(train)
+    *indexers, assembler = pipeline.getStages()
+    coded = []
+    for indexer in indexers:
+        column = indexer.getInputCol()
+        counts = train.groupBy(column).agg(F.round(F.sum(weight)).alias("_n")).orderBy(F.desc("_n"), column)
+        coded.append(StringIndexerModel.from_labels(
+            [r[0] for r in counts.collect()], column, indexer.getOutputCol(), indexer.getHandleInvalid()))
+    return PipelineModel(stages=[*coded, assembler])
 
 
 def dictionaries(spark: SparkSession, model: PipelineModel, train: DataFrame) -> DataFrame:

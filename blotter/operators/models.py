@@ -8,6 +8,7 @@ to the published ones; every learner has a fixed seed.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -24,6 +25,7 @@ from blotter.session import checkpoint_root
 
 MODEL_NAMES = ["logistic_regression", "random_forest", "gbt"]
 PARTITION_ROWS = 20_000
+TRAINING_UNITS = 200_000
 
 
 def train_logistic(max_iter: int = 100, reg_param: float = 0.01) -> LogisticRegression:
@@ -84,10 +86,40 @@ def in_fixed_order(rows: DataFrame, key: str = "incident_id", partition_rows: in
     return rows.repartition(parts, key).sortWithinPartitions(key).checkpoint()
 
 
-def fit_model(name: str, train: DataFrame, max_bins: int = 64, seed: int = 42) -> FittedModel:
-    """Fit one learner on assembled training rows and time the fit."""
+def training_units(
+    rows: DataFrame, columns: Sequence[str], key: str = "incident_id", most: int = TRAINING_UNITS
+) -> DataFrame:
+    """All ``rows`` as weighted training rows whose number stays bounded.
+
+    Up to ``most`` rows, each is a unit of weight 1.  Of more rows, those with equal
+    ``columns`` (inputs and label) are counted together and cut into equal units of at
+    most ``rows / most`` rows, weighted by the rows they stand for.  So every row counts
+    in full, and there are at most ``most`` units and one for each distinct combination.
+
+    A forest draws its bootstrap samples from the units.  Shares in a sample then vary
+    as in one of about ``most`` rows, while their expected values are those of all rows.
+    """
+    total = rows.count()
+    if total <= most:
+        return rows.select(key, *columns, F.lit(1.0).alias("weight"))
+    # Kept, as the units are counted before they are used.
+    checkpoint_root(rows.sparkSession)
+    alike = rows.groupBy(*columns).agg(F.min(key).alias(key), F.count(F.lit(1)).alias("_n")).checkpoint()
+    units = F.ceil(F.col("_n") * most / total).cast("int")
+    return alike.select(
+        key, *columns, (F.col("_n") / units).alias("weight"), F.explode(F.array_repeat(F.lit(0), units)).alias("_unit")
+    ).drop("_unit")
+
+
+def fit_model(
+    name: str, train: DataFrame, max_bins: int = 64, seed: int = 42, weight: str | None = None
+) -> FittedModel:
+    """Fit one learner on assembled training rows, weighted by ``weight`` if given, and time the fit."""
     started = time.perf_counter()
-    fitted = learner(name, max_bins, seed).fit(train.select(FEATURES, "label"))
+    estimator = learner(name, max_bins, seed)
+    if weight is not None:
+        estimator = estimator.setWeightCol(weight)
+    fitted = estimator.fit(train.select(FEATURES, "label", *([weight] if weight else [])))
     return FittedModel(name, fitted, time.perf_counter() - started)
 
 

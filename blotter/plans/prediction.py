@@ -34,6 +34,7 @@ from blotter.operators.models import (
     fit_model,
     in_fixed_order,
     predict,
+    training_units,
 )
 from blotter.operators.prepare import clean_incidents as clean_rows, drop_incomplete, prepare_incidents
 from blotter.operators.sampling import proportion_estimate, sample_by_key, split_by_key
@@ -48,6 +49,7 @@ SAMPLE_FRACTION = 0.05
 TRAIN_FRACTION = 0.8
 DEFAULT_MAX_BINS = 64
 BACKTEST_YEARS = 5
+_MODEL_COLUMNS = ["primary_type", "domestic_str", "hour", "district", "label"]
 _SOURCE_COLUMNS = [
     "district", "primary_type", "location_description", "year", "date_text", "arrest", "domestic",
 ]
@@ -93,7 +95,7 @@ def label_balance_by_split(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class ModelData:
-    """Split rows, fitted dictionaries and assembled train and test rows."""
+    """Split rows, fitted dictionaries, assembled training units and test rows."""
 
     rows: DataFrame
     features: PipelineModel
@@ -109,17 +111,17 @@ class ModelData:
 def prepare_model_data(spark: SparkSession, root: str, options: Options = Options()) -> ModelData:
     """Split the sample, fit dictionaries on training rows, assemble vectors.
 
-    The split rows are checkpointed in a fixed order.  Three learners and the
-    evaluation read them repeatedly, and all get the same rows in the same
-    partitions, whatever is lost and computed again.
+    The split rows and the ``training_units`` are checkpointed in a fixed order.
+    Three learners and the evaluation read them repeatedly, and all get the same
+    rows in the same partitions, whatever is lost and computed again.
     """
     rows = in_fixed_order(_split_rows(spark, root, options))
+    units = in_fixed_order(training_units(rows.where(F.col("split") == "train"), _MODEL_COLUMNS))
     started = time.perf_counter()
-    features = fit_features(rows.where(F.col("split") == "train"))
+    features = fit_features(units, "weight")
     feature_seconds = time.perf_counter() - started
-    vectors = features.transform(rows)
-    train, test = (vectors.where(F.col("split") == part) for part in ("train", "test"))
-    return ModelData(rows, features, feature_seconds, train, test)
+    test = features.transform(rows.where(F.col("split") == "test"))
+    return ModelData(rows, features, feature_seconds, features.transform(units), test)
 
 
 def category_index(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +140,7 @@ def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def _model_scores(spark: SparkSession, root: str, name: str) -> DataFrame:
     data = prepare_model_data(spark, root)
-    fitted = fit_model(name, data.train, data.max_bins)
+    fitted = fit_model(name, data.train, data.max_bins, weight="weight")
     return predict(fitted.model, data.test)
 
 
@@ -160,7 +162,7 @@ def gbt_arrest_model(spark: SparkSession, root: str) -> DataFrame:
 def forest_feature_importances(spark: SparkSession, root: str) -> DataFrame:
     """The four features ranked by the forest's impurity importance."""
     data = prepare_model_data(spark, root)
-    fitted = fit_model("random_forest", data.train, data.max_bins)
+    fitted = fit_model("random_forest", data.train, data.max_bins, weight="weight")
     return feature_importances(spark, fitted.model)
 
 
@@ -221,7 +223,7 @@ def run_comparison_job(spark: SparkSession, root: str, output: str, options: Opt
     for stage in ("raw", "current", "clean", "sample", "train", "test", "scored"):
         log.info("stage %s: %d rows", stage, stage_rows[stage])
 
-    fitted = {name: fit_model(name, data.train, data.max_bins, options.seed) for name in options.learners}
+    fitted = {name: fit_model(name, data.train, data.max_bins, options.seed, "weight") for name in options.learners}
     predictions = None
     for name in options.learners:
         scored = predict(fitted[name].model, data.test).withColumn("model", F.lit(name))
@@ -310,20 +312,25 @@ def run_backtest_job(
 
     Dictionaries and model are fitted anew for every test year, so nothing of
     that year or later leaks in.  Years go by the occurrence text.  The first of
-    ``options.learners`` is used.  Writes the held-out scores to ``output/scores``
-    and one row per test year that has earlier rows to ``output/backtest``.
+    ``options.learners`` is used.  Writes the rows to ``output/rows``, the held-out
+    scores to ``output/scores`` and one row per test year that has earlier rows to
+    ``output/backtest``.
+
+    A model learns from all earlier rows in the form of ``training_units``, so the
+    time of a fit does not grow with the years' rows.
     """
-    current = current_incidents(spark, root, _SOURCE_COLUMNS)
+    current = current_incidents(spark, root, ["district", "primary_type", "date_text", "arrest", "domestic"])
     dated = drop_incomplete(prepare_incidents(current)).withColumn("occurred_year", F.year(occurrence_time("date_text")))
-    rows = in_fixed_order(sample_by_key(dated, "incident_id", options.fraction, options.seed).select(
-        "incident_id", "primary_type", "domestic_str", "hour", "district", "label", "occurred_year"))
+    sample_by_key(dated, "incident_id", options.fraction, options.seed).select(
+        "incident_id", *_MODEL_COLUMNS, "occurred_year").write.parquet(f"{output}/rows")
+    rows = spark.read.parquet(f"{output}/rows")
     latest = [r[0] for r in rows.select("occurred_year").distinct().orderBy(F.desc("occurred_year")).limit(years + 1).collect()]
     tested = latest[:years] if len(latest) > years else latest[:-1]
     for year in tested:
-        train = rows.where(F.col("occurred_year") < year)
-        features = fit_features(train)
+        train = in_fixed_order(training_units(rows.where(F.col("occurred_year") < year), _MODEL_COLUMNS))
+        features = fit_features(train, "weight")
         bins = max(DEFAULT_MAX_BINS, largest_dictionary(features))
-        fitted = fit_model(options.learners[0], features.transform(train), bins, options.seed)
+        fitted = fit_model(options.learners[0], features.transform(train), bins, options.seed, "weight")
         scores = predict(fitted.model, features.transform(rows.where(F.col("occurred_year") == year)))
         scores.write.parquet(f"{output}/scores/test_year={year}")
         log.info("year %d scored by a model of the years before", year)

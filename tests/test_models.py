@@ -1,14 +1,18 @@
 """Properties of the arrest models and the comparison job on sf0.01."""
 
 import tempfile
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions import occurrence_time
+from blotter.operators.features import fit_features
+from blotter.operators.models import training_units
 from blotter.operators.prepare import drop_incomplete, prepare_incidents
 from blotter.operators.versions import latest_versions
 from blotter.plans import prediction as P
+from blotter.sources.schemas import INCIDENTS_SCHEMA
 from tests.helpers import data_root
 
 
@@ -132,3 +136,55 @@ def test_backtest_counts_and_quality(spark, sf001):
         assert 0 <= row.accuracy <= 1
         if row.scored_rows >= 1000:
             assert row.auc >= 0.75
+
+
+def test_training_units_stay_few_and_count_every_row(spark):
+    rows = spark.range(6000).selectExpr(
+        "id AS incident_id", "CASE WHEN id < 3 THEN 'RARE' WHEN id % 3 = 0 THEN 'B' ELSE 'A' END AS kind", "int(id % 2) AS label")
+    columns = ["kind", "label"]
+    expected = {(r.kind, r.label): r.n for r in rows.groupBy(columns).agg(F.count("*").alias("n")).collect()}
+    units = training_units(rows, columns, most=500).collect()
+    assert len(units) <= 500 + len(expected)
+    assert max(u.weight for u in units) <= 6000 / 500
+    for group, n in expected.items():
+        assert sum(u.weight for u in units if (u.kind, u.label) == group) == pytest.approx(n)
+    single = training_units(rows, columns, most=6000)
+    assert single.drop("weight").exceptAll(rows).count() == 0 and single.where("weight = 1").count() == 6000
+
+
+def test_dictionaries_of_weighted_rows_are_those_of_all_rows(spark):
+    rows = spark.range(3000).selectExpr(
+        "id AS incident_id", "element_at(array('B', 'A', 'C', 'C', 'D'), int(id % 5) + 1) AS primary_type",
+        "string(id % 7 = 0) AS domestic_str", "int(id % 24) AS hour", "1 AS district", "int(id % 2) AS label")
+    units = training_units(rows, ["primary_type", "domestic_str", "hour", "district", "label"], most=100)
+    plain, weighted = fit_features(rows), fit_features(units, "weight")
+    assert [s.labels for s in weighted.stages[:2]] == [s.labels for s in plain.stages[:2]]
+    assert weighted.transform(rows).select("features").exceptAll(plain.transform(rows).select("features")).count() == 0
+
+
+def test_backtest_learns_from_all_rows_in_few_units(spark, monkeypatch):
+    """A fit gets a bounded number of weighted rows, which stand for every earlier incident."""
+    made = {
+        "incident_id": "id", "updated_on": "timestamp_ntz'2024-06-01 00:00:00'", "district": "int(id % 4)",
+        "date_text": "concat('03/05/', 2020 + id % 3, ' 0', 1 + id % 5, ':00:00 PM')", "domestic": "id % 11 = 0",
+        "primary_type": "IF(id % 7 < 3, 'THEFT', 'NARCOTICS')", "arrest": "(id % 7 >= 3) = (id % 13 > 1)",
+    }
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(9000).selectExpr(*(
+        f"CAST({made.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in INCIDENTS_SCHEMA
+    )).write.parquet(f"{root}/incidents.parquet")
+    seen = []
+
+    def fit(name, train, *options):
+        seen.append(train.agg(F.count("*"), F.sum("weight")).first())
+        return fit_model(name, train, *options)
+
+    fit_model = P.fit_model
+    monkeypatch.setattr(P, "fit_model", fit)
+    usual, = P.run_backtest_job(spark, root, f"{root}/usual", years=1).collect()
+    monkeypatch.setattr(P, "training_units", partial(training_units, most=500))
+    row, = P.run_backtest_job(spark, root, f"{root}/few", years=1).collect()
+    assert seen[0] == (6000, 6000) and seen[1][0] <= 500 + 2 * 4 * 5 * 2 * 2
+    assert seen[1][1] == pytest.approx(6000)
+    assert (row.test_year, row.train_rows, row.test_rows, row.scored_rows) == (2022, 6000, 3000, 3000)
+    assert row.auc == pytest.approx(usual.auc, abs=0.02) and row.auc >= 0.75
