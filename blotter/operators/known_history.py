block_history_features: work out moments once, without a join back

Symptom: the job wrote 630 MB to shuffles and read 787 MB for 82 MB of incidents (1.5 million rows), and merged the versions of all incidents twice.
Evidence: the counts were joined back to the moments, which repeated the merge (95 MB of shuffle) and shuffled both sides (64 MB); an aggregate before the running total shuffled all rows once more (106 MB).
Fix: known_events sends the moments through the running total as rows that add nothing, so the join, the second merge and the aggregate are gone; starts and ends of periods come from one pass.
Effect: at 1 GB of input CPU 934 -> 747 s, shuffle 6.18 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.66 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 538 -> 571 MB; at 6 GB of input CPU 4810 -> 3560 s, shuffle 36.82 -> 23.59 GB, spill 0.09 -> 0.04 GB, read 6.01 -> 3.97 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 907 -> 639 MB; with hot keys, at 1 GB of input CPU 1023 -> 801 s, shuffle 6.18 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.66 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 538 -> 571 MB.

@@ -30,6 +30,9 @@ def known_events(
     adds one where that period starts and takes one away where it ends, and a
     running total over places and times gives all counts.  No moment is ever
     paired with the events before it, so busy places cost no more than others.
+
+    The moments go through that total themselves, as rows that add nothing.  So they
+    are worked out once, and no join has to bring the counts back to them.
     """
 
     def instant(time: Column, phase: int) -> Column:
@@ -43,21 +46,30 @@ def known_events(
     )
     last = instant(F.col(at) + F.expr(f"INTERVAL '{int(days)}' DAY"), 2)
     replaced = instant(F.col("_replaced"), 0)
+    # A struct is never NULL itself, so moments without a place form a group of their own.
+    where = F.struct(F.col(place).alias("place")).alias("_where")
     periods = periods.select(
-        place,
+        where,
+        key,
         F.coalesce(F.col(flag), F.lit(False)).cast("long").alias("flagged"),
         F.greatest(instant(F.col(order), 0), instant(F.col(at), 2)).alias("start"),
         F.when(F.col("_replaced").isNull(), last).otherwise(F.least(replaced, last)).alias("end"),
     ).where("start < end")
 
-    def steps(edge: str, sign: int) -> DataFrame:
-        return periods.select(
-            place, F.col(edge).alias("_at"), F.lit(sign).cast("long").alias("events"), (F.col("flagged") * sign).alias("flagged"))
-
-    asked = moments.where(F.col(place).isNotNull() & F.col(at).isNotNull()).select(
-        place, instant(F.col(at), 1).alias("_at"), F.lit(0).cast("long").alias("events"), F.lit(0).cast("long").alias("flagged"))
-    changes = steps("start", 1).unionByName(steps("end", -1)).unionByName(asked).groupBy(place, "_at").agg(
-        F.sum("events").alias("events"), F.sum("flagged").alias("flagged"))
-    known = preceding_sums(changes, [place], "_at", ["events", "flagged"]).where("_at.phase = 1").select(
-        place, F.col("_at.time").alias(at), F.col("events_before").alias("known_events"), F.col("flagged_before").alias("known_flagged"))
-    return moments.join(known, [place, at], "left").fillna(0, ["known_events", "known_flagged"])
+    def change(time: Column, events: Column, flagged: Column) -> list[Column]:
+        return [time.alias("_at"), events.cast("long").alias("_events"), flagged.cast("long").alias("_flagged")]
+
+    start = F.struct(*change(F.col("start"), F.lit(1), F.col("flagged")))
+    end = F.struct(*change(F.col("end"), F.lit(-1), -F.col("flagged")))
+    changes = periods.select("_where", key, F.inline(F.array(start, end)))
+    others = [c for c in moments.columns if c not in (place, at)]
+    asked = moments.select(where, *change(instant(F.col(at), 1), F.lit(0), F.lit(0)), *others)
+    # The key lets many rows of one instant go to several tasks.  Rows that share an order
+    # value are all changes or all questions, so every question sees all changes before it.
+    ordered = F.struct("_at.time", "_at.phase", F.col(key).alias("key"))
+    rows = changes.unionByName(asked, allowMissingColumns=True).withColumn("_at", ordered).drop(key)
+    known = preceding_sums(rows, ["_where"], "_at", ["_events", "_flagged"]).where("_at.phase = 1")
+    moved = {place: "_where.place", at: "_at.time", key: "_at.key"}
+    return known.select(
+        *(F.col(moved.get(c, c)).alias(c) for c in moments.columns),
+        F.col("_events_before").alias("known_events"), F.col("_flagged_before").alias("known_flagged"))

@@ -25,7 +25,8 @@ def preceding_sums(
     """Add ``<value>_before``: the sum of ``value`` over rows of the same group with a smaller ``order``.
 
     ``df`` must hold one row per (group, order) value, as after an
-    aggregate, so "earlier rows" and "smaller order" agree.
+    aggregate, so "earlier rows" and "smaller order" agree.  Where rows share
+    one, their sums may also hold values of each other.
     """
     group = list(group)
     sliced = (
