csv_round_trip: merge versions once, not again when a new table is read

Symptom: writing the current incidents as CSV merged their versions twice, with a full sort and a shuffle of all 22 columns each time.
Evidence: the table had just been written with one version of each incident, yet reading it shuffled its 1.45 million rows again (252 MB, as much as the first merge).
Fix: latest_incident_versions tells that its table is new; such a table must not exist before and is read as it is. Tables that take several batches are merged on reading as before.
Effect: at 1 GB of input CPU 862 -> 572 s, shuffle 5.03 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 5.53 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3744 -> 2530 s, shuffle 30.19 -> 15.02 GB, spill 0.00 -> 0.00 GB, read 33.40 -> 33.40 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 784 -> 581 s, shuffle 5.06 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 5.58 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -24,9 +24,14 @@ def upsert_versions(
     path: str,
     key: str = "incident_id",
     order: str = "updated_on",
+    new: bool = False,
 ) -> None:
-    """Add ``updates`` to the table at ``path``; create it if missing."""
-    latest_versions(updates, key=key, order=order).write.mode("append").parquet(path)
+    """Add ``updates`` to the table at ``path``; create it if missing.
+
+    With ``new`` the table must not exist yet.
+    """
+    mode = "errorifexists" if new else "append"
+    latest_versions(updates, key=key, order=order).write.mode(mode).parquet(path)
 
 
 def read_current(
@@ -36,10 +41,17 @@ def read_current(
     key: str = "incident_id",
     order: str = "updated_on",
     schema: StructType = INCIDENTS_SCHEMA,
+    merged: bool = False,
 ) -> DataFrame:
-    """The newest version of every key, in the given column order."""
+    """The newest version of every key, in the given column order.
+
+    ``merged`` tells that the table holds a single batch.  The upsert has left one
+    version of each key in it, so the rows are read as they are, without a shuffle.
+    """
     versions = spark.read.schema(schema).parquet(path)
-    return latest_versions(versions, key=key, order=order, columns=columns).select(*columns)
+    if not merged:
+        versions = latest_versions(versions, key=key, order=order, columns=columns)
+    return versions.select(*columns)
 
 
 def compact(spark: SparkSession, path: str, target: str) -> None:

@@ -27,19 +27,20 @@ from blotter.sources.schemas import EXPORT_LINES_SCHEMA, INCIDENT_COLUMNS, INCID
 from blotter.sources.tables import read_export_lines, read_incidents, table_path
 
 
-def merge_current_incidents(spark: SparkSession, root: str, table: str) -> DataFrame:
+def merge_current_incidents(spark: SparkSession, root: str, table: str, new: bool = False) -> DataFrame:
     """Upsert the raw export of ``root`` into the current-incidents table at ``table``.
 
     Rerunning on the same input, or on input with only older versions,
-    leaves the table unchanged.
+    leaves the table unchanged.  A ``new`` table, which must not exist yet and
+    has no other writer, is not merged a second time on reading.
     """
-    upsert_versions(spark, read_incidents(spark, root), table)
-    return read_current(spark, table, INCIDENT_COLUMNS)
+    upsert_versions(spark, read_incidents(spark, root), table, new=new)
+    return read_current(spark, table, INCIDENT_COLUMNS, merged=new)
 
 
 def latest_incident_versions(spark: SparkSession, root: str) -> DataFrame:
     """Current-incidents table: the latest version of every incident."""
-    return merge_current_incidents(spark, root, scratch_path(spark, "current_incidents"))
+    return merge_current_incidents(spark, root, scratch_path(spark, "current_incidents"), new=True)
 
 
 def distinct_incidents(spark: SparkSession, root: str) -> DataFrame:

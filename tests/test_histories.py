@@ -3,12 +3,15 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from blotter.operators.evaluation import calibration, code_drift
 from blotter.operators.profile import preview
 from blotter.operators.series import close_series
 from blotter.operators.versions import version_history
 from blotter.plans import analytics, ingest
+from blotter.sources.schemas import INCIDENTS_SCHEMA
 from tests.helpers import normalized
 
 
@@ -18,6 +21,25 @@ def test_current_rows_of_the_history_are_the_latest_versions(spark, odd):
     assert normalized(map(tuple, current.collect())) == normalized(map(tuple, ingest.latest_incident_versions(spark, odd).collect()))
 
 
+def test_a_new_current_table_is_merged_once(spark, tmp_path):
+    day = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    rows = [(1, day[0], "a"), (1, day[1], None), (1, day[1], None), (2, None, "b"), (3, None, "c"), (3, day[2], ""), (None, day[0], "d"), (None, day[2], "e")]
+    versions = spark.createDataFrame(rows, "incident_id long, updated_on timestamp_ntz, block string")
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in INCIDENTS_SCHEMA if f.name not in versions.columns]
+    versions.select("*", *others).write.parquet(str(tmp_path / "incidents.parquet"))
+    new = ingest.latest_incident_versions(spark, str(tmp_path))
+    table = str(tmp_path / "table")
+    for _ in range(2):
+        again = ingest.merge_current_incidents(spark, str(tmp_path), table)
+    back = ingest.csv_round_trip(spark, str(tmp_path))
+    for found in (new, again, back):
+        assert normalized((r.incident_id, r.updated_on, r.block) for r in found.collect()) == normalized(
+            [(1, day[1], None), (2, None, None), (3, day[2], ""), (None, day[2], "e")])
+    assert "Exchange" not in new._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        ingest.merge_current_incidents(spark, str(tmp_path), table, new=True)
+
+
 def test_history_names_changes_and_keeps_periods_whole(spark):
     day = [dt.datetime(2024, 1, d) for d in (1, 2, 3, 4)]
     rows = [(1, day[0], "a", None), (1, day[1], "a", 5), (1, day[1], "a", 5), (1, day[2], "A", None), (1, day[3], "A", None), (2, day[0], None, 1)]
